@@ -80,36 +80,46 @@ def load_tables(spark: SparkSession, tables: dict[str, DataFrame], run_dir: str)
                                        "written boolean")
 
 
-def quarantine(tables: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], DataFrame]:
-    """(clean tables, failures) where failures are (table_name, row_key, reason)."""
+def judge_table(name: str, df: DataFrame, clean_parents: dict[str, DataFrame]) -> DataFrame:
+    """Distinct rows of one table with ``_reasons``: the quarantine rules each row breaks."""
+    key = list(SPECS[name].key)
+    key_present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key])
+    marked = C.mark_missing_parents(df, name, clean_parents).withColumn(
+        "_dup", key_present & (F.count(F.lit(1)).over(Window.partitionBy(*key)) > 1))
+    reasons = F.filter(F.array(
+        F.when(C.null_required(name), F.lit("null_required")),
+        F.when(C.too_long(name, df), F.lit("too_long")),
+        F.when(F.col("_dup"), F.lit("duplicate_key")),
+        F.when(F.col("_orphan"), F.lit("missing_parent"))), lambda r: r.isNotNull())
+    return marked.withColumn("_reasons", reasons)
+
+
+def quarantine_bad_rows(spark: SparkSession, tables: dict[str, DataFrame], run_dir: str) -> DataFrame:
+    """Write clean rows and quarantined (table_name, row_key, reason) rows under ``run_dir``.
+
+    Tables are judged level by level, parents first.  Each level's clean
+    tables are written and read back before the next level joins them, so
+    no parent is recomputed for each child and lineage stays short.
+    """
     distinct = {n: df.distinct() for n, df in tables.items()}
     distinct["email_question"] = email_bridge(distinct["email"]).distinct()
     clean: dict[str, DataFrame] = {}
-    failures = []
     for level in LOAD_LEVELS:
         for name in level:
             df = distinct[name]
-            key = list(SPECS[name].key)
-            key_present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key])
-            marked = C.mark_missing_parents(df, name, clean).withColumn(
-                "_dup", key_present & (F.count(F.lit(1)).over(Window.partitionBy(*key)) > 1))
-            reasons = F.filter(F.array(
-                F.when(C.null_required(name), F.lit("null_required")),
-                F.when(C.too_long(name, df), F.lit("too_long")),
-                F.when(F.col("_dup"), F.lit("duplicate_key")),
-                F.when(F.col("_orphan"), F.lit("missing_parent"))), lambda r: r.isNotNull())
-            marked = marked.withColumn("_reasons", reasons)
-            clean[name] = marked.where(F.size("_reasons") == 0).select(*df.columns)
-            failures.append(marked.where(F.size("_reasons") > 0).select(
-                F.lit(name).alias("table_name"), key_text(*[F.col(k) for k in key]).alias("row_key"),
-                F.explode("_reasons").alias("reason")))
-    return clean, reduce(lambda a, b: a.unionByName(b), failures).distinct()
-
-
-def quarantine_bad_rows(spark: SparkSession, tables: dict[str, DataFrame], run_dir: str) -> DataFrame:
-    clean, failures = quarantine(tables)
-    commit_tables(spark, {**clean, "_quarantine": failures}, run_dir)
-    return spark.read.parquet(f"{run_dir}/_quarantine")
+            judged = judge_table(name, df, clean).cache()
+            judged.where(F.size("_reasons") == 0).select(*df.columns) \
+                .write.mode("overwrite").parquet(f"{run_dir}/{name}")
+            key = [F.col(k) for k in SPECS[name].key]
+            (judged.where(F.size("_reasons") > 0)
+             .select(F.lit(name).alias("table_name"), key_text(*key).alias("row_key"),
+                     F.explode("_reasons").alias("reason")).distinct()
+             .write.mode("overwrite").parquet(f"{run_dir}/_quarantine/table={name}"))
+            judged.unpersist()
+        for name in level:
+            clean[name] = spark.read.parquet(f"{run_dir}/{name}")
+    spark.createDataFrame([("ok",)], "status string").write.mode("overwrite").text(f"{run_dir}/_COMMITTED")
+    return spark.read.parquet(f"{run_dir}/_quarantine").select("table_name", "row_key", "reason")
 
 
 # ---------------------------------------------------------------- jobs on a tables folder
