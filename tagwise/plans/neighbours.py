@@ -250,18 +250,28 @@ def candidates(eor: DataFrame, targets: list) -> DataFrame:
 
 def knn_estimates(eor: DataFrame, targets: list, measure: str = "cosine", model: str = "basic",
                   k: int = NEIGHBOURS, mu: float | None = None, sigma: float | None = None,
-                  biases: tuple | None = None, sims: DataFrame | None = None) -> DataFrame:
-    """(e, o, est, fallback) for every candidate pair of the target entities."""
+                  biases: tuple | None = None, sims: DataFrame | None = None,
+                  pairs: DataFrame | None = None) -> DataFrame:
+    """(e, o, est, fallback) for every candidate pair of the target entities.
+
+    ``pairs`` (e, o) replaces the candidate list when given, as when held-out
+    ratings are scored; ``sims`` then has to cover those entities (e1 being
+    the scored one).  An entity unseen in ``eor`` falls back to the global
+    mean plus any known offset.
+    """
     if measure not in MEASURES or model not in MODELS:
         raise ValueError(f"unknown measure {measure!r} or model {model!r}")
     spark = eor.sparkSession
     if mu is None or sigma is None:
         row = eor.agg(F.avg("r"), F.stddev_pop("r")).collect()[0]
         mu, sigma = float(row[0]), float(row[1] or 0.0)
-    etype = eor.schema["e"].dataType.simpleString()
-    tdf = spark.createDataFrame([(t,) for t in targets], f"e {etype}")
-    cand = candidates(eor, targets)
+    if pairs is not None:
+        cand = pairs.select("e", "o")
+    else:
+        cand = candidates(eor, targets)
     if sims is None:
+        etype = eor.schema["e"].dataType.simpleString()
+        tdf = spark.createDataFrame([(t,) for t in targets], f"e {etype}")
         sims = target_similarity(eor, tdf)
     # Only positive similarities can be kept, and they rank above all others,
     # so dropping the rest first leaves the 40 best kept neighbours unchanged.
@@ -294,13 +304,13 @@ def knn_estimates(eor: DataFrame, targets: list, measure: str = "cosine", model:
         est = F.coalesce(F.col("w"), base)
     elif model == "means":
         out = out.join(stats.select("e", F.col("mean").alias("mu_e")), "e", "left")
-        base = F.col("mu_e")
+        base = F.coalesce(F.col("mu_e"), F.lit(mu))
         est = base + F.coalesce(F.col("w"), F.lit(0.0))
     elif model == "zscore":
         out = out.join(stats.select("e", F.col("mean").alias("mu_e"),
                                     F.when(F.col("std") == 0, F.lit(sigma)).otherwise(F.col("std"))
                                     .alias("sd_e")), "e", "left")
-        base = F.col("mu_e")
+        base = F.coalesce(F.col("mu_e"), F.lit(mu))
         est = F.when(F.col("w").isNull(), base).otherwise(base + F.col("sd_e") * F.col("w"))
     else:
         b_ent, b_oth = biases
