@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tagwise.functions.scalars import key_text
 from tagwise.operators import constraints as C
 from tagwise.session import new_run_folder
-from tagwise.sources.tables import LOAD_LEVELS, RAW_TABLES, SPECS, read_tables
+from tagwise.sources.tables import LOAD_LEVELS, RAW_TABLES, SPECS, read_tables, table_path
 
 LOAD_TABLES = RAW_TABLES[:8] + ["email_question"] + RAW_TABLES[8:]
 
@@ -59,7 +59,7 @@ def row_status(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 def commit_tables(spark: SparkSession, frames: dict[str, DataFrame], run_dir: str) -> None:
     for name, df in frames.items():
-        df.write.mode("overwrite").parquet(f"{run_dir}/{name}")
+        df.write.mode("overwrite").parquet(table_path(run_dir, name))
     spark.createDataFrame([("ok",)], "status string").write.mode("overwrite").text(f"{run_dir}/_COMMITTED")
 
 
@@ -109,7 +109,7 @@ def quarantine_bad_rows(spark: SparkSession, tables: dict[str, DataFrame], run_d
             df = distinct[name]
             judged = judge_table(name, df, clean).cache()
             judged.where(F.size("_reasons") == 0).select(*df.columns) \
-                .write.mode("overwrite").parquet(f"{run_dir}/{name}")
+                .write.mode("overwrite").parquet(table_path(run_dir, name))
             key = [F.col(k) for k in SPECS[name].key]
             (judged.where(F.size("_reasons") > 0)
              .select(F.lit(name).alias("table_name"), key_text(*key).alias("row_key"),
@@ -117,7 +117,7 @@ def quarantine_bad_rows(spark: SparkSession, tables: dict[str, DataFrame], run_d
              .write.mode("overwrite").parquet(f"{run_dir}/_quarantine/table={name}"))
             judged.unpersist()
         for name in level:
-            clean[name] = spark.read.parquet(f"{run_dir}/{name}")
+            clean[name] = spark.read.parquet(table_path(run_dir, name))
     spark.createDataFrame([("ok",)], "status string").write.mode("overwrite").text(f"{run_dir}/_COMMITTED")
     return spark.read.parquet(f"{run_dir}/_quarantine").select("table_name", "row_key", "reason")
 
