@@ -30,8 +30,6 @@ on the map side before the shuffle.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -133,31 +131,31 @@ def _pair_sums(pairs: DataFrame) -> DataFrame:
         F.sum((x - y) * (x - y)).alias("sdd"))
 
 
-def salt_blocks(eor: DataFrame, rows_per_block: int = 20000) -> int:
-    """Blocks per side for the self-join, from the largest group on ``o``.
+def all_pair_similarity(eor: DataFrame, rows_per_block: int = 20000,
+                        blocks: int | None = None) -> DataFrame:
+    """(e1, e2, n_common, sums..., cosine, pearson, msd) for every co-rated pair e1 < e2.
 
-    A group of m raters emits m^2/2 pairs; splitting both sides into B hashed
-    blocks sends each of the B^2 block pairs to its own task.
+    The self-join on ``o`` is salted per key: an ``o`` rated by m entities is
+    split into B = ceil(m / rows_per_block) hashed blocks on each side and
+    its rows are copied B times, so every block pair meets in its own task.
+    Keys below the limit are not copied at all, and the copies made for hot
+    keys are proportional to the pairs they emit.  ``blocks`` forces one
+    block count for every key (for tests).
     """
-    biggest = eor.groupBy("o").count().agg(F.max("count")).collect()[0][0] or 0
-    return max(1, math.ceil(biggest / rows_per_block))
-
-
-def all_pair_similarity(eor: DataFrame, blocks: int | None = None) -> DataFrame:
-    """(e1, e2, n_common, sums..., cosine, pearson, msd) for every co-rated pair e1 < e2."""
-    b = salt_blocks(eor) if blocks is None else blocks
-    if b == 1:
-        left = eor.select(F.col("e").alias("e1"), "o", F.col("r").alias("x"))
-        right = eor.select(F.col("e").alias("e2"), "o", F.col("r").alias("y"))
-        pairs = left.join(right, "o").where(F.col("e1") < F.col("e2"))
+    if blocks is not None:
+        sized = eor.withColumn("_B", F.lit(blocks))
     else:
-        rng = F.sequence(F.lit(0), F.lit(b - 1))
-        block = lambda c: F.pmod(F.xxhash64(c), F.lit(b)).cast("int")
-        left = eor.select(F.col("e").alias("e1"), "o", F.col("r").alias("x"),
-                          block(F.col("e")).alias("b1"), F.explode(rng).alias("b2"))
-        right = eor.select(F.col("e").alias("e2"), "o", F.col("r").alias("y"),
-                           F.explode(rng).alias("b1"), block(F.col("e")).alias("b2"))
-        pairs = left.join(right, ["o", "b1", "b2"]).where(F.col("e1") < F.col("e2"))
+        per_key = eor.groupBy("o").agg(F.count(F.lit(1)).alias("_m"))
+        sized = (eor.join(per_key, "o")
+                 .withColumn("_B", F.greatest(F.lit(1), F.ceil(F.col("_m") / F.lit(rows_per_block))).cast("int"))
+                 .drop("_m"))
+    rng = F.sequence(F.lit(0), F.col("_B") - 1)
+    block = F.pmod(F.xxhash64(F.col("e")), F.col("_B")).cast("int")
+    left = sized.select(F.col("e").alias("e1"), "o", F.col("r").alias("x"),
+                        block.alias("b1"), F.explode(rng).alias("b2"))
+    right = sized.select(F.col("e").alias("e2"), "o", F.col("r").alias("y"),
+                         F.explode(rng).alias("b1"), block.alias("b2"))
+    pairs = left.join(right, ["o", "b1", "b2"]).where(F.col("e1") < F.col("e2"))
     return _similarity_from_sums(_pair_sums(pairs))
 
 
@@ -359,7 +357,8 @@ def unrated_pairs(ratings: DataFrame, targets: list) -> DataFrame:
 def load_model_ratings(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """(ratings, top tags) for the recommenders, the ratings cached for reuse."""
     t = tagplans.load_rating_inputs(spark, tables_dir)
-    top = tagplans.tag_score(t["tag"], t["tag_mentor"], t["tag_mentee"], t["tag_question"]).cache()
+    top = tagplans.materialized_top(
+        tagplans.tag_score(t["tag"], t["tag_mentor"], t["tag_mentee"], t["tag_question"]))
     partial = tagplans.partial_user_item_rating(**t, top=top)
     return model_ratings(partial).cache(), top
 

@@ -65,6 +65,15 @@ def tag_score(tag: DataFrame, tag_mentor: DataFrame, tag_mentee: DataFrame,
                          "num_question", "score")
 
 
+def materialized_top(top: DataFrame) -> DataFrame:
+    """The top-k tag list computed once and held as a small local relation.
+
+    The list has at most k rows, so it is collected and rebuilt locally;
+    every later use reads those rows instead of rescanning the bridges.
+    """
+    return top.sparkSession.createDataFrame(top.collect(), top.schema)
+
+
 def active_users(tag_mentor: DataFrame, tag_mentee: DataFrame, question: DataFrame,
                  answer: DataFrame) -> DataFrame:
     """Every distinct id that follows a tag, asks a question or answers one."""
@@ -149,7 +158,7 @@ def user_item_rating(tag: DataFrame, tag_mentor: DataFrame, tag_mentee: DataFram
                      activity_cap: int = ACTIVITY_CAP, top: DataFrame | None = None) -> DataFrame:
     """Ratings of the ``k`` top tags; ``item`` is the tag name (may be NULL)."""
     if top is None:
-        top = tag_score(tag, tag_mentor, tag_mentee, tag_question, k)
+        top = materialized_top(tag_score(tag, tag_mentor, tag_mentee, tag_question, k))
     names = top.select("tag_id", F.col("tag_name").alias("item"))
     ratings = tag_ratings(tag_mentor, tag_mentee, tag_question, question, answer,
                           tags=names, follow_weight=follow_weight, activity_cap=activity_cap)

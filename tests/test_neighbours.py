@@ -66,9 +66,10 @@ def test_salted_pairs_equal_plain_pairs(spark):
     ratings, _ = nb.load_model_ratings(spark, d)
     eor = nb.oriented(ratings, "user")
     plain = nb.all_pair_similarity(eor, blocks=1).select("e1", "e2", "n_common", "sxy")
-    salted = nb.all_pair_similarity(eor, blocks=3).select("e1", "e2", "n_common", "sxy")
-    assert plain.count() == salted.count()
-    assert plain.exceptAll(salted).count() == 0
+    for salted in (nb.all_pair_similarity(eor, blocks=3), nb.all_pair_similarity(eor, rows_per_block=7)):
+        salted = salted.select("e1", "e2", "n_common", "sxy")
+        assert plain.count() == salted.count()
+        assert plain.exceptAll(salted).count() == 0
 
 
 def test_recommendations_exclude_rated_pairs(spark):
