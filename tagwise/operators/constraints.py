@@ -3,9 +3,9 @@
 Parquet tables do not enforce NOT NULL, keys or references, so each rule is
 a query: one aggregation pass per table for missing values and lengths, a
 grouped count for repeated keys, and an anti-join against the distinct
-parent keys for dangling references.  The per-row forms (``row_failures``)
-mark each row with the rules it breaks, for loads that must decide row by
-row.
+parent keys for dangling references.  The per-row forms (``null_required``,
+``too_long``, ``mark_missing_parents``) mark each row with the rules it
+breaks, for loads that must decide row by row.
 """
 
 from __future__ import annotations

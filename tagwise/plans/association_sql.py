@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for baskets, frequent itemsets and rules.
+"""Expected-result SQL (DuckDB dialect) for baskets, frequent itemsets and rules.
 
 Itemsets are enumerated by a recursive query that extends each frequent set
 by a larger tag and recounts its baskets, an Apriori search independent of

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the label and mentor feature jobs."""
+"""Expected-result SQL (DuckDB dialect) for the label and mentor feature jobs."""
 
 # Cleaned label ids: outer white space trimmed, empty lines dropped, distinct.
 CLEAN_LABELS_CTE = """

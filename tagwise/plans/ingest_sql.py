@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the constraint checks and the two load policies.
+"""Expected-result SQL (DuckDB dialect) for the constraint checks and the two load policies.
 
 The statements are generated from the declared table specs, one branch per
 table, column or reference, and joined with UNION ALL.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for rating statistics, similarities, baselines
+"""Expected-result SQL (DuckDB dialect) for rating statistics, similarities, baselines
 and the neighbourhood recommenders.
 
 The neighbour queries follow the model definition literally: every rater of

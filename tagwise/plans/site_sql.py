@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the operational site reports."""
+"""Expected-result SQL (DuckDB dialect) for the operational site reports."""
 
 QUESTION_FIRST_ANSWER_SQL = """
 WITH a AS (SELECT DISTINCT id, question_id, answered_date FROM answer)

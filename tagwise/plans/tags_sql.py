@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the tag and rating jobs.
+"""Expected-result SQL (DuckDB dialect) for the tag and rating jobs.
 
 Each constant states, over the raw tables registered as views under their
 own names, the rows one job must return.  Tests run them with DuckDB and

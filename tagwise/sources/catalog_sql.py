@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for catalog registration: row counts per table."""
+"""Expected-result SQL (DuckDB dialect) for catalog registration: row counts per table."""
 
 from tagwise.sources.tables import RAW_TABLES
 
