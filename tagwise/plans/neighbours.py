@@ -131,13 +131,14 @@ def _pair_sums(pairs: DataFrame) -> DataFrame:
         F.sum((x - y) * (x - y)).alias("sdd"))
 
 
-def all_pair_similarity(eor: DataFrame, rows_per_block: int = 20000,
+def all_pair_similarity(eor: DataFrame, rows_per_block: int = 1000,
                         blocks: int | None = None) -> DataFrame:
     """(e1, e2, n_common, sums..., cosine, pearson, msd) for every co-rated pair e1 < e2.
 
     The self-join on ``o`` is salted per key: an ``o`` rated by m entities is
     split into B = ceil(m / rows_per_block) hashed blocks on each side and
-    its rows are copied B times, so every block pair meets in its own task.
+    its rows are copied B times, so every block pair meets in its own task
+    and no task emits more than rows_per_block^2 pairs.
     Keys below the limit are not copied at all, and the copies made for hot
     keys are proportional to the pairs they emit.  ``blocks`` forces one
     block count for every key (for tests).
