@@ -1,5 +1,3 @@
-import duckdb
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
