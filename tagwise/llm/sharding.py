@@ -25,7 +25,7 @@ ROW_BYTES = 16
 TOGETHER = 0.01
 
 
-def _boundaries(rows: DataFrame, total: int, ranges: int) -> list[int]:
+def boundaries(rows: DataFrame, total: int, ranges: int) -> list[int]:
     """Quantiles of the keys by bytes, from a sample in which a row's chance grows with its size."""
     chance = F.col("size") * F.lit(ranges * SAMPLES / total)
     drawn = F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1 << 30)) / F.lit(float(1 << 30))
@@ -54,7 +54,7 @@ def assign_shards(docs: DataFrame, shards: int = 40, key: Column | None = None)
         F.coalesce(F.xxhash64(text) if key is None else key, F.lit(0)).cast("long").alias("key")), "shard-rows")
     total = rows.agg(F.sum("size")).first()[0] or 1
     ranges = shards * RANGES
-    cuts = F.array(*map(F.lit, _boundaries(rows, total, ranges))).cast("array<long>")
+    cuts = F.array(*map(F.lit, boundaries(rows, total, ranges))).cast("array<long>")
     rows = rows.withColumn("range", F.size(F.filter(cuts, lambda cut: cut <= F.col("key"))))
     fill = rows.groupBy("range").agg(F.greatest(
         F.ceil(F.count("*") / MOST_ROWS), F.floor(F.sum("size") * ranges / (2 * total)), F.lit(1)).alias("pieces"))

@@ -119,9 +119,9 @@ def shingle_hashes(words: np.ndarray, bounds: np.ndarray, width: int) -> tuple[n
     return mix(total), out_bounds
 
 
-def texts_of(batches: Iterator[pa.RecordBatch], column: str = "text"):
+def texts_of(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = SLICE_BYTES):
     """Yield (columns other than the text as a batch slice, bytes, offsets) over all batches."""
     for batch in batches:
         others = batch.select([n for n in batch.schema.names if n != column])
-        for first, data, offsets in text_slices(batch.column(column)):
+        for first, data, offsets in text_slices(batch.column(column), most):
             yield others.slice(first, len(offsets) - 1), data, offsets
