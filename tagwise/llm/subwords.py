@@ -42,10 +42,19 @@ class Subwords:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding("subwords", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.lengths = np.zeros(max(ranks.values()) + 1, np.int64)
+        self._tokens = ranks
         for token, rank in ranks.items():
             self.lengths[rank] = len(token)
         self._forget()
 
+    def spaces(self) -> tuple[np.ndarray, np.ndarray]:
+        """For every id whether it is all white space, and whether it is white space and then something else."""
+        blank, spaced = np.zeros(len(self.lengths), bool), np.zeros(len(self.lengths), bool)
+        for token, rank in self._tokens.items():
+            blank[rank] = not token.strip()
+            spaced[rank] = not blank[rank] and token[:1].isspace()
+        return blank, spaced
+
     def _forget(self) -> None:
         """Cuts are kept as sorted hashes, each with the place of its ids in the pool."""
         self.hashes = np.zeros(0, np.uint64)
