@@ -169,7 +169,8 @@ def node_impurity(labelled: DataFrame, group_col: str = "field",
 def write_csv(df: DataFrame, path: str) -> str:
     """Write UTF-8 CSV with a header line in every part file; NULL as an empty field."""
     (df.write.mode("errorifexists").option("header", True).option("nullValue", "")
-     .option("emptyValue", '""').csv(path))
+     .option("emptyValue", '""').option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     return path
 
 

@@ -1,21 +1,24 @@
 """The end-to-end run: ingest, classify, associate, recommend, resumable.
 
-Each stage writes into its own folder under the run root and, only when it
-has finished, records a completion marker.  A run that starts again skips
-stages with a marker and re-runs the first unfinished one, replacing any
-partial output it left, so outputs equal those of an uninterrupted run and
-no row is written twice.
+Each attempt at a stage writes into a new folder under the run root and, only
+when it has finished, records that folder in a completion marker.  A run that
+starts again skips stages with a marker and starts the first unfinished one
+afresh, so partial output of a stopped attempt is never read, and outputs equal
+those of an uninterrupted run.
 """
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tagwise.plans import association, ingest, tags, trees
 from tagwise.plans import evaluation as ev
 from tagwise.plans import neighbours as nb
 from tagwise.plans.features import FEATURE_TABLES, path_exists
-from tagwise.session import new_run_folder
+from tagwise.session import shared_root
 from tagwise.sources.tables import RAW_TABLES, read_table, read_tables
 
 STAGES = ["ingest", "classify", "associate", "recommend"]
@@ -25,17 +28,18 @@ REPORTS = [("user", "cosine", "basic"), ("user", "pearson", "means"),
            ("item", "cosine", "basic"), ("item", "pearson", "means")]
 
 
-def stage_dir(root: str, position: int) -> str:
-    return f"{root}/stage-{position}-{STAGES[position - 1]}"
+def stage_dir(spark: SparkSession, root: str, position: int) -> str:
+    """The folder with the output of a finished stage."""
+    return spark.read.parquet(marker(root, position)).first()["folder"]
 
 
 def marker(root: str, position: int) -> str:
     return f"{root}/_finished/stage-{position}"
 
 
-def run_stage(spark: SparkSession, position: int, tables_dir: str, root: str) -> None:
-    out = stage_dir(root, position)
-    clean = stage_dir(root, 1)
+def run_stage(spark: SparkSession, position: int, tables_dir: str, root: str, out: str) -> None:
+    """Run one stage into the new folder ``out``."""
+    clean = stage_dir(spark, root, 1) if position > 1 else out
     if position == 1:
         ingest.quarantine_bad_rows(spark, read_tables(spark, tables_dir, RAW_TABLES), out)
     elif position == 2:
@@ -59,20 +63,30 @@ def run_stage(spark: SparkSession, position: int, tables_dir: str, root: str) ->
 def run_all(spark: SparkSession, tables_dir: str, root: str, stop_after: int | None = None) -> DataFrame:
     """Run the stages not yet finished under ``root``; returns (position, stage, finished).
 
-    ``stop_after`` ends the run after that stage, as a stop would.  A stage
-    folder left by an interrupted run is replaced: stage writers overwrite.
+    ``stop_after`` ends the run after that stage, as a stop would.
     """
     for position in range(1, len(STAGES) + 1):
         if stop_after is not None and position > stop_after:
             break
         if path_exists(spark, marker(root, position)):
             continue
-        run_stage(spark, position, tables_dir, root)
-        spark.createDataFrame([(position, STAGES[position - 1])], "position int, stage string") \
+        out = f"{root}/stage-{position}-{STAGES[position - 1]}/{uuid.uuid4().hex[:12]}"
+        run_stage(spark, position, tables_dir, root, out)
+        spark.createDataFrame([(position, STAGES[position - 1], out)], "position int, stage string, folder string") \
             .write.mode("overwrite").parquet(marker(root, position))
     rows = [(p, STAGES[p - 1], path_exists(spark, marker(root, p))) for p in range(1, len(STAGES) + 1)]
     return spark.createDataFrame(rows, "position int, stage string, finished boolean")
 
 
+def unfinished_root(spark: SparkSession, tables_dir: str) -> str:
+    """The root of the latest run over ``tables_dir`` if it has not finished, else of a new one."""
+    base = f"{shared_root(spark)}/run-all-{hashlib.sha256(tables_dir.encode()).hexdigest()[:12]}"
+    number = 1
+    while path_exists(spark, marker(f"{base}-{number}", len(STAGES))):
+        number += 1
+    return f"{base}-{number}"
+
+
 def run_all_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return run_all(spark, tables_dir, new_run_folder(spark, "run-all"))
+    """Run all stages over ``tables_dir``, going on where a stopped run left off."""
+    return run_all(spark, tables_dir, unfinished_root(spark, tables_dir))

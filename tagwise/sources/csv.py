@@ -20,7 +20,7 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
 def csv_options(reader_or_writer):
     """The dialect shared by writers and readers: blanks kept, NULL as an empty field."""
-    return (reader_or_writer.option("header", True).option("nullValue", "")
+    return (reader_or_writer.option("header", True).option("nullValue", "").option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("timestampNTZFormat", TIMESTAMP_FORMAT).option("encoding", "UTF-8"))
 

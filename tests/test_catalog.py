@@ -1,4 +1,4 @@
-from conftest import duck, tables_dir
+from site_helpers import duck, tables_dir
 from tagwise.sources import catalog
 from tagwise.sources.tables import RAW_TABLES
 
@@ -15,7 +15,7 @@ def test_registered_tables_read_by_name(spark):
 
 
 def test_catalog_job_matches_sql(spark):
-    from conftest import assert_same_rows
+    from site_helpers import assert_same_rows
     from tagwise.sources import catalog_sql
     d = tables_dir("odd")
     assert_same_rows(catalog.run_catalog_tables(spark, d), duck(d), catalog_sql.CATALOG_ROW_COUNTS_SQL)

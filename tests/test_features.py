@@ -2,7 +2,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import assert_same_rows, duck, tables_dir
+from site_helpers import assert_same_rows, duck, tables_dir
 from tagwise.plans import features, features_sql
 
 CASES = [

@@ -1,6 +1,6 @@
 import pytest
 
-from conftest import assert_same_rows, duck, tables_dir
+from site_helpers import assert_same_rows, duck, tables_dir
 from tagwise.plans import ingest, ingest_sql
 
 CASES = [

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck, tables_dir
+from site_helpers import assert_same_rows, duck, tables_dir
 from tagwise.plans import neighbours as nb
 from tagwise.plans import neighbours_sql as nsql
 

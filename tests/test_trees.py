@@ -2,7 +2,7 @@ import math
 
 import pytest
 
-from conftest import tables_dir
+from site_helpers import tables_dir
 from tagwise.plans import features, trees
 
 

@@ -1,9 +1,11 @@
 import os
 
-from conftest import tables_dir
+from site_helpers import tables_dir
 from tagwise.plans import workflow
 from tagwise.session import new_run_folder
 
+import pytest
+
 
 def _mtimes(folder):
     out = {}
@@ -13,15 +15,24 @@ def _mtimes(folder):
     return out
 
 
-def test_resume_runs_only_unfinished_stages(spark):
+def test_resume_runs_only_unfinished_stages(spark, monkeypatch):
     d = tables_dir("sf0.01")
     root = new_run_folder(spark, "run-all-test")
     first = {r["position"]: r["finished"] for r in workflow.run_all(spark, d, root, stop_after=2).collect()}
     assert first == {1: True, 2: True, 3: False, 4: False}
-    before = _mtimes(workflow.stage_dir(root, 1)) | _mtimes(workflow.stage_dir(root, 2))
+    write = workflow.association.mine_tag_associations
+
+    def stop_late(*args):
+        write(*args)
+        raise RuntimeError("stopped")
+    monkeypatch.setattr(workflow.association, "mine_tag_associations", stop_late)
+    with pytest.raises(RuntimeError):
+        workflow.run_all(spark, d, root)
+    monkeypatch.setattr(workflow.association, "mine_tag_associations", write)
+    before = _mtimes(workflow.stage_dir(spark, root, 1)) | _mtimes(workflow.stage_dir(spark, root, 2))
     done = {r["position"]: r["finished"] for r in workflow.run_all(spark, d, root).collect()}
     assert done == {1: True, 2: True, 3: True, 4: True}
-    after = _mtimes(workflow.stage_dir(root, 1)) | _mtimes(workflow.stage_dir(root, 2))
+    after = _mtimes(workflow.stage_dir(spark, root, 1)) | _mtimes(workflow.stage_dir(spark, root, 2))
     assert before == after
-    reports = os.listdir(workflow.stage_dir(root, 4))
+    reports = os.listdir(workflow.stage_dir(spark, root, 4))
     assert len([r for r in reports if r.endswith(".txt")]) == 4
