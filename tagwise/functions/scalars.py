@@ -41,6 +41,11 @@ def trim_blank(x: Column) -> Column:
     return F.regexp_replace(x, r"^[ \t\r\n\f\u000b]+|[ \t\r\n\f\u000b]+$", "")
 
 
+def plain_name(x: Column) -> Column:
+    """Lower-cased text without outer white space of any kind, no-break spaces included."""
+    return F.lower(F.regexp_replace(x, r"(?U)^\s+|\s+$", ""))
+
+
 def rank_key(x: Column, places: int = 9) -> Column:
     """Value rounded for ranking, so that floating noise does not break ties."""
     return F.round(x, places)

@@ -77,6 +77,23 @@ def group_sizes(mentoring_group: DataFrame, group_membership: DataFrame) -> Data
         "group_id", "mentor", "members", "mentor_avg_members")
 
 
+def mentor_retention(answer: DataFrame) -> DataFrame:
+    """How many mentors of each starting month answer again in every later month.
+
+    Answers shrink to one row per mentor and month first.  Months without
+    activity have rows up to the latest month of any answer.
+    """
+    months = answer.select("mentor_id", F.trunc(F.col("answered_date").cast("date"), "MM").alias("month")).distinct()
+    latest = months.agg(F.max("month")).first()[0]
+    starts = months.groupBy("mentor_id").agg(F.min("month").alias("cohort"))
+    active = (months.join(starts, "mentor_id").groupBy("cohort", "month").agg(F.count(F.lit(1)).alias("active")))
+    every = starts.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size")).select(
+        "cohort", "cohort_size", F.explode(F.sequence("cohort", F.lit(latest).cast("date"), F.expr("interval 1 month"))).alias("month"))
+    return (every.join(active, ["cohort", "month"], "left").na.fill(0, ["active"])
+            .select("cohort", F.months_between("month", "cohort").cast("int").alias("months_since"), "cohort_size", "active",
+                    (F.col("active") / F.col("cohort_size")).alias("retention")))
+
+
 # ---------------------------------------------------------------- keyed loads in arrival order
 
 def with_arrival(df: DataFrame) -> DataFrame:
@@ -148,6 +165,10 @@ def run_group_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return group_sizes(t["mentoring_group"], t["group_membership"])
 
 
+def run_mentor_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mentor_retention(read_tables(spark, tables_dir, ["answer"])["answer"])
+
+
 def _mentee_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = spark.read.parquet(table_path(tables_dir, "mentee"))
     return with_arrival(raw).select("id", "district", "joined_date", "_file", "_row")

@@ -34,6 +34,18 @@ SELECT email_id, question_id,
 FROM listed l
 """
 
+MENTOR_RETENTION_SQL = """
+WITH m AS (SELECT DISTINCT mentor_id, CAST(date_trunc('month', answered_date) AS DATE) AS month FROM answer),
+s AS (SELECT mentor_id, min(month) AS cohort FROM m GROUP BY mentor_id),
+every AS (SELECT cohort, count(*) AS cohort_size,
+                 unnest(range(cohort, (SELECT max(month) FROM m) + INTERVAL 1 DAY, INTERVAL 1 MONTH)) AS month
+          FROM s GROUP BY cohort)
+SELECT e.cohort, CAST(date_diff('month', e.cohort, e.month) AS INTEGER) AS months_since, cohort_size,
+       count(m.mentor_id) AS active, count(m.mentor_id) / cohort_size AS retention
+FROM every e LEFT JOIN (SELECT * FROM m JOIN s USING (mentor_id)) m ON m.cohort = e.cohort AND m.month = e.month
+GROUP BY e.cohort, e.month, cohort_size
+"""
+
 GROUP_SIZES_SQL = """
 WITH m AS (SELECT group_id, count(DISTINCT mentee_id) AS members FROM group_membership GROUP BY group_id),
 g AS (SELECT g.id AS group_id, g.mentor, CAST(coalesce(m.members, 0) AS BIGINT) AS members

@@ -6,9 +6,9 @@
 * Answer delay quantiles: ``percentile_approx`` per tag (rank error at most
   1/accuracy), with the exact number of delays.
 * Tag co-occurrence: a bottom-k sketch (the k smallest question-id hashes)
-  per tag.  Tags that share a sketched hash become candidate pairs, and the
-  overlap of the two sketches estimates the Jaccard index and from it the
-  number of shared questions; sets no larger than k are exact.
+  per tag.  For every pair of tags on a common question, the overlap of the
+  two sketches estimates the Jaccard index and from it the number of shared
+  questions; sets no larger than k are exact.
 * User neighbours: users are ordered by several SimHash signatures of their
   rating vectors; each user is compared only with the users next to it in
   each order, and the 40 most similar candidates are kept.  Work is linear in
@@ -17,15 +17,16 @@
 
 from __future__ import annotations
 
-import math
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagwise.functions.scalars import rank_key
+from tagwise.operators.places import with_place
 from tagwise.operators.topk import top_n_per_group
 from tagwise.plans import neighbours as nb
+from tagwise.plans import tags
 from tagwise.plans.site import distinct_answers
 from tagwise.sources.tables import read_tables
 
@@ -35,22 +36,25 @@ SKETCH_SIZE = 256
 
 def tag_users(tag_mentor: DataFrame, tag_mentee: DataFrame, tag_question: DataFrame,
               question: DataFrame, answer: DataFrame) -> DataFrame:
-    """(tag_id, user) rows for following, asking or answering; repeats allowed."""
+    """(tag_id, user) rows for following, asking or answering; repeats allowed.
+
+    A tag on questions without a known user has a row with a NULL user.
+    """
     tq = tag_question.select("tag_id", "question_id")
     asked = question.select(F.col("id").alias("question_id"), F.col("mentee_id").alias("user"))
     answered = answer.select("question_id", F.col("mentor_id").alias("user"))
     posts = asked.unionByName(answered).distinct()
     return (tag_mentor.select("tag_id", F.col("mentor_id").alias("user"))
             .unionByName(tag_mentee.select("tag_id", F.col("mentee_id").alias("user")))
-            .unionByName(posts.join(tq, "question_id").select("tag_id", "user"))
-            .where(F.col("tag_id").isNotNull() & F.col("user").isNotNull()))
+            .unionByName(tq.join(posts, "question_id", "left").select("tag_id", "user"))
+            .where(F.col("tag_id").isNotNull()))
 
 
 def approx_tag_reach(pairs: DataFrame, rsd: float = 0.01, exact_below: int = EXACT_BELOW) -> DataFrame:
     est = pairs.groupBy("tag_id").agg(F.approx_count_distinct("user", rsd).alias("approx"))
     small = est.where(F.col("approx") <= exact_below).select("tag_id")
     exact = (pairs.join(small, "tag_id", "left_semi").distinct()
-             .groupBy("tag_id").agg(F.count(F.lit(1)).alias("exact")))
+             .groupBy("tag_id").agg(F.count("user").alias("exact")))
     return (est.join(exact, "tag_id", "left")
             .select("tag_id", F.coalesce(F.col("exact"), F.col("approx")).cast("bigint").alias("reach")))
 
@@ -59,8 +63,7 @@ def answer_delays(tag_question: DataFrame, question: DataFrame, answer: DataFram
     """(tag_id, delay hours as double) per distinct answer and distinct bridge row."""
     a = distinct_answers(answer, "question_id", "answered_date")
     q = question.select(F.col("id").alias("question_id"), "posted_date")
-    hours = (F.unix_micros(F.col("answered_date").cast("timestamp"))
-             - F.unix_micros(F.col("posted_date").cast("timestamp"))) / 3.6e9
+    hours = F.timestamp_diff("MICROSECOND", F.col("posted_date"), F.col("answered_date")) / 3.6e9
     tq = tag_question.select("tag_id", "question_id").distinct()
     return a.join(q, "question_id").join(tq, "question_id").select("tag_id", hours.alias("delay"))
 
@@ -82,15 +85,15 @@ def bottom_k_sketches(tag_question: DataFrame, k: int = SKETCH_SIZE) -> DataFram
     return sizes.join(sketch, "tag_id")
 
 
-def approx_tag_cooccurrence(sketches: DataFrame, k: int = SKETCH_SIZE) -> DataFrame:
-    """(tag_a, tag_b, questions, jaccard) estimated for tags whose sketches overlap."""
-    flat = sketches.select("tag_id", F.explode("sketch").alias("h"))
-    cand = (flat.alias("a").join(flat.alias("b"), "h")
-            .where(F.col("a.tag_id") < F.col("b.tag_id"))
-            .select(F.col("a.tag_id").alias("tag_a"), F.col("b.tag_id").alias("tag_b")).distinct())
+def approx_tag_cooccurrence(sketches: DataFrame, pairs: DataFrame, k: int = SKETCH_SIZE) -> DataFrame:
+    """(tag_a, tag_b, questions, jaccard) estimated for ``pairs`` of tags known to share a question.
+
+    Large tags that share few questions may have sketches without a common
+    hash; the estimate is then the least that is possible, one question.
+    """
     sa = sketches.select(F.col("tag_id").alias("tag_a"), F.col("size").alias("na"), F.col("sketch").alias("sa"))
     sb = sketches.select(F.col("tag_id").alias("tag_b"), F.col("size").alias("nb"), F.col("sketch").alias("sb"))
-    both = cand.join(sa, "tag_a").join(sb, "tag_b")
+    both = pairs.select("tag_a", "tag_b").join(sa, "tag_a").join(sb, "tag_b")
     union_k = F.slice(F.sort_array(F.array_union("sa", "sb")), 1, k)
     shared = F.size(F.array_intersect(union_k, F.array_intersect("sa", "sb")))
     jac = shared / F.size(union_k)
@@ -100,13 +103,12 @@ def approx_tag_cooccurrence(sketches: DataFrame, k: int = SKETCH_SIZE) -> DataFr
     est = F.when(whole, common.cast("bigint")).otherwise(
         F.round(jac * (F.col("na") + F.col("nb")) / (F.lit(1.0) + jac)).cast("bigint"))
     exact_jac = common / (F.col("na") + F.col("nb") - common)
-    return (both.select("tag_a", "tag_b", est.alias("questions"),
-                        F.when(whole, exact_jac).otherwise(jac).alias("jaccard"))
-            .where(F.col("questions") > 0))
+    return both.select("tag_a", "tag_b", F.greatest(est, F.lit(1)).alias("questions"),
+                       F.when(whole, exact_jac).otherwise(jac).alias("jaccard"))
 
 
 def simhash_neighbours(ratings: DataFrame, n: int = nb.NEIGHBOURS, tables: int = 4, window: int = 20,
-                       bits: int = 32, seed: int = 0, max_group: int = 100_000) -> DataFrame:
+                       bits: int = 32, seed: int = 0, block: int = 10_000) -> DataFrame:
     """(user, rank, neighbour, cosine): about the ``n`` most similar users per rating user.
 
     Similarity is the cosine of whole rating vectors (unrated tags count as
@@ -114,15 +116,12 @@ def simhash_neighbours(ratings: DataFrame, n: int = nb.NEIGHBOURS, tables: int =
     hyperplanes over the tags (a value per (tag, bit) from a hash, so
     nothing is collected) and orders users by the resulting signature; users
     within ``window`` places of each other become candidates.  Orders are
-    cut into slices by the signature's top bits, and a slice holding more
-    than ``max_group`` users is split further by a hash of the user, so no
-    order group is unbounded.
+    read in blocks of ``block`` users (at least ``window``) that overlap, so
+    the candidates do not depend on the block size and no task sees a whole order.
     """
     eor = nb.oriented(ratings, "user")
     norms = eor.groupBy("e").agg(F.sqrt(F.sum(F.col("r") * F.col("r"))).alias("norm"))
-    users = norms.count()
-    slice_bits = min(bits, max(0, math.ceil(math.log2(max(1.0, users / max_group)))))
-    cands = []
+    signed = []
     for t in range(tables):
         plane = lambda b: (F.pmod(F.xxhash64(F.lit(seed), F.lit(t), F.lit(b), F.col("o")), F.lit(2001))
                            - 1000).cast("double")
@@ -130,17 +129,16 @@ def simhash_neighbours(ratings: DataFrame, n: int = nb.NEIGHBOURS, tables: int =
         sums = proj.groupBy("e").agg(*[F.sum(f"p{b}").alias(f"p{b}") for b in range(bits)])
         sig = reduce(lambda acc, b: acc + F.when(F.col(f"p{b}") > 0, F.lit(1 << b)).otherwise(F.lit(0)),
                      range(bits), F.lit(0).cast("bigint"))
-        ordered = sums.select("e", sig.alias("sig")).withColumn("slice", F.shiftright("sig", bits - slice_bits))
-        sizes = ordered.groupBy("slice").agg(F.count(F.lit(1)).alias("_n"))
-        ordered = (ordered.join(F.broadcast(sizes), "slice")
-                   .withColumn("salt", F.pmod(F.xxhash64("e", F.lit(t)),
-                                              F.ceil(F.col("_n") / F.lit(max_group)))))
-        w = Window.partitionBy("slice", "salt").orderBy("sig", "e")
-        near = ordered.select("e", *[F.lead("e", d).over(w).alias(f"n{d}") for d in range(1, window + 1)])
-        cands.append(near.select("e", F.explode(F.array(*[F.col(f"n{d}") for d in range(1, window + 1)]))
-                                 .alias("v")).where(F.col("v").isNotNull()))
-    pairs = reduce(lambda a, b: a.unionByName(b), cands)
-    pairs = pairs.select(F.least("e", "v").alias("e1"), F.greatest("e", "v").alias("e2")).distinct()
+        signed.append(sums.select(F.lit(t).alias("t"), sig.alias("sig"), "e"))
+    ordered = with_place(reduce(lambda a, b: a.unionByName(b), signed), F.col("t").asc(), F.col("sig").asc(), F.col("e").asc())
+    # A user also joins the block before its own if that block's last users reach it.
+    blocks = F.array_distinct(F.array(F.floor(F.col("place") / block), F.floor((F.col("place") - window) / block)))
+    w = Window.partitionBy("block").orderBy("place").rowsBetween(1, window)
+    near = (ordered.select("t", "e", "place", F.explode(blocks).alias("block"))
+            .withColumn("following", F.collect_list(F.struct("t", "e")).over(w))
+            .select("t", "e", F.explode("following").alias("next"))
+            .where(F.col("next.t") == F.col("t")))
+    pairs = near.select(F.least("e", "next.e").alias("e1"), F.greatest("e", "next.e").alias("e2")).distinct()
     left = eor.select(F.col("e").alias("e1"), "o", F.col("r").alias("x"))
     right = eor.select(F.col("e").alias("e2"), "o", F.col("r").alias("y"))
     dots = (pairs.join(left, "e1").join(right, ["e2", "o"])
@@ -167,8 +165,8 @@ def run_approx_answer_delay_quantiles(spark: SparkSession, tables_dir: str) -> D
 
 
 def run_approx_tag_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = read_tables(spark, tables_dir, ["tag_question"])
-    return approx_tag_cooccurrence(bottom_k_sketches(t["tag_question"]))
+    tag_question = read_tables(spark, tables_dir, ["tag_question"])["tag_question"]
+    return approx_tag_cooccurrence(bottom_k_sketches(tag_question), tags.tag_cooccurrence(tag_question))
 
 
 def run_approx_user_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ WITH posts AS (SELECT DISTINCT id AS question_id, mentee_id AS u FROM question
                UNION SELECT DISTINCT question_id, mentor_id FROM answer)
 SELECT tag_id, count(DISTINCT u) AS reach FROM (
   SELECT tag_id, mentor_id AS u FROM tag_mentor UNION ALL SELECT tag_id, mentee_id FROM tag_mentee
-  UNION ALL SELECT tq.tag_id, p.u FROM posts p JOIN tag_question tq ON tq.question_id = p.question_id)
-WHERE u IS NOT NULL GROUP BY tag_id
+  UNION ALL SELECT tq.tag_id, p.u FROM tag_question tq LEFT JOIN posts p ON tq.question_id = p.question_id)
+WHERE tag_id IS NOT NULL GROUP BY tag_id
 """
 
 
@@ -58,14 +58,32 @@ def test_cooccurrence_sketch_is_exact_for_small_sets(spark):
     for pair, n in exact.items():
         if sizes[pair[0]] <= sketches.SKETCH_SIZE and sizes[pair[1]] <= sketches.SKETCH_SIZE:
             assert got.get(pair) == n
-    assert set(got) <= set(exact)
+    assert set(got) == set(exact)
+
+
+def test_large_tags_with_one_common_question_are_reported(spark):
+    # Made-up bridge rows: two tags of 5,000 questions share a single one.
+    rows = spark.range(9999).selectExpr("explode(if(id = 4999, array(1L, 2L), array(if(id < 4999, 1L, 2L)))) as tag_id",
+                                        "string(id) as question_id")
+    got = sketches.approx_tag_cooccurrence(sketches.bottom_k_sketches(rows), tags.tag_cooccurrence(rows)).collect()
+    assert [(r.tag_a, r.tag_b) for r in got] == [(1, 2)] and 1 <= got[0].questions <= 100
+
+
+def test_user_neighbours_do_not_depend_on_the_block_size(spark):
+    # Made-up ratings: 300 users, many of them alike.
+    ratings = spark.range(300).selectExpr("concat('u', id) as user", "explode(sequence(id % 5, id % 5 + 3)) as tag_id",
+                                          "int(1 + id % 9) as rating")
+    small, large = (sorted(map(tuple, sketches.simhash_neighbours(ratings, tables=2, window=10, block=size).collect()))
+                    for size in (10, 10_000))
+    assert small == large and len({r[0] for r in small}) == 300
 
 
 def test_sketch_estimates_large_overlaps(spark):
     # Made-up bridge rows: tags 1 and 2 each carry 5,000 questions, 2,000 shared.
     a = spark.range(0, 5000).select(F.lit(1).cast("bigint").alias("tag_id"), F.col("id").cast("string").alias("question_id"))
     b = spark.range(3000, 8000).select(F.lit(2).cast("bigint").alias("tag_id"), F.col("id").cast("string").alias("question_id"))
-    got = sketches.approx_tag_cooccurrence(sketches.bottom_k_sketches(a.unionByName(b))).collect()
+    rows = a.unionByName(b)
+    got = sketches.approx_tag_cooccurrence(sketches.bottom_k_sketches(rows), tags.tag_cooccurrence(rows)).collect()
     assert len(got) == 1 and abs(got[0]["questions"] - 2000) <= 400
 
 
