@@ -128,28 +128,45 @@ class Attention:
         self.weights = {name: draw.normal(0, WIDTH ** -0.5, shape).astype(np.float32) for name, shape in scale.items()}
         self.weights |= {"out": np.zeros((WIDTH, CLASSES), np.float32), "distance": np.zeros(SCORED + CONTEXT, np.float32)}
 
-    def forward(self, kinds: np.ndarray, scored: int, wanted: np.ndarray) -> tuple:
-        """Log probabilities of the class after the ``wanted`` ones of each window's last ``scored`` places; -1 pads the front."""
-        w, length = self.weights, kinds.shape[1]
-        embedded = w["embed"][kinds]
-        query, key, value = embedded[:, -scored:] @ w["query"], embedded @ w["key"], embedded @ w["value"]
+    def by_class(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query, key and value of every class; the last key and value stand for padding.
+
+        Two more numbers in queries and keys keep every weight at 1 or less and leave padding out;
+        one more in values adds up the weights.
+        """
+        w = self.weights
+        query, key, value = (w["embed"] @ w[name] for name in ("query", "key", "value"))
+        query *= np.float32(WIDTH ** -0.5)
+        most = (query @ key.T).max(axis=1, keepdims=True) + w["distance"].max()
+        one = np.ones_like(most)
+        padding = np.zeros((1, WIDTH + 2), np.float32)
+        padding[0, -1] = -1e9
+        return (np.hstack([query, -most, one]), np.vstack([np.hstack([key, one, 0 * one]), padding]),
+                np.vstack([np.hstack([value, one]), padding[:, :-1]]))
+
+    def forward(self, kinds: np.ndarray, scored: int, wanted: np.ndarray, tables: tuple) -> tuple:
+        """Logits of the class after the ``wanted`` ones of each window's last ``scored`` places; -1 pads the front."""
+        length, last = kinds.shape[1], kinds[:, -scored:]
+        query, key, value = (table.take(at, axis=0) for table, at in zip(tables, (last, kinds, kinds)))
         distance = np.arange(length - scored, length)[:, None] - np.arange(length)
-        mask = np.where(distance < 0, np.float32(-1e9), w["distance"][np.maximum(distance, 0)])
-        attention = query @ key.transpose(0, 2, 1) * np.float32(WIDTH ** -0.5) + mask
-        attention += np.where(kinds < 0, np.float32(-1e9), np.float32(0))[:, None]
-        attention = np.exp(attention - attention.max(axis=2, keepdims=True))
-        attention /= attention.sum(axis=2, keepdims=True)
+        attention = query @ np.ascontiguousarray(key.transpose(0, 2, 1))
+        attention += np.where(distance < 0, np.float32(-1e9), self.weights["distance"][np.maximum(distance, 0)])
+        np.exp(attention, out=attention)
         mixed = (attention @ value)[wanted]
-        logits = self.follow[kinds[:, -scored:][wanted]] + mixed @ w["out"]
-        logits -= np.log(np.exp(logits).sum(axis=1, keepdims=True))
-        return logits, (embedded, query, key, value, distance, attention, mixed)
+        mixed = mixed[:, :-1] / (mixed[:, -1:] + np.float32(1e-30))
+        logits = mixed @ self.weights["out"]
+        logits += self.follow.take(last[wanted], axis=0)
+        return logits, (query[..., :WIDTH], key[..., :WIDTH], value[..., :WIDTH], distance, attention, mixed)
 
     def gradients(self, kinds: np.ndarray, begins: np.ndarray) -> dict:
         """Gradients of the mean loss of predicting the classes that begin words from those before them."""
         w, inputs, wanted = self.weights, kinds[:, :-1], begins[:, 1:]
         targets = kinds[:, 1:][wanted]
-        logits, (embedded, query, key, value, distance, attention, mixed) = self.forward(inputs, inputs.shape[1], wanted)
+        logits, (query, key, value, distance, attention, mixed) = self.forward(inputs, inputs.shape[1], wanted, self.by_class())
+        embedded = w["embed"][inputs]
+        attention /= attention.sum(axis=2, keepdims=True)
         error = np.exp(logits)
+        error /= error.sum(axis=1, keepdims=True)
         error[np.arange(len(targets)), targets] -= 1
         error /= max(len(targets), 1)
 
@@ -159,8 +176,8 @@ class Attention:
         back[wanted] = error @ w["out"].T
         weight = back @ value.transpose(0, 2, 1)
         weight = attention * (weight - (weight * attention).sum(axis=2, keepdims=True))
-        scaled = weight * np.float32(WIDTH ** -0.5)
-        to_query, to_key, to_value = scaled @ key, scaled.transpose(0, 2, 1) @ query, attention.transpose(0, 2, 1) @ back
+        to_query, to_key = weight @ key * np.float32(WIDTH ** -0.5), weight.transpose(0, 2, 1) @ query
+        to_value = attention.transpose(0, 2, 1) @ back
         embed = np.zeros_like(w["embed"])
         np.add.at(embed, inputs, to_query @ w["query"].T + to_key @ w["key"].T + to_value @ w["value"].T)
         near = distance >= 0
@@ -181,10 +198,11 @@ class Attention:
                 self.weights[name] = (self.weights[name] - rate * (1 - step / (steps + 1)) * (first[name] / (1 - 0.9 ** step)) / (
                     np.sqrt(second[name] / (1 - 0.99 ** step)) + 1e-8)).astype(np.float32)
 
-    def score(self, kinds: np.ndarray, begins: np.ndarray) -> float:
+    def score(self, kinds: np.ndarray, begins: np.ndarray, tables: tuple) -> float:
         """Natural log probability of the classes that begin words, each given those before it.
 
-        ``begins`` says so for every class but the first, which stands for the end of the text before.
+        ``begins`` says so for every class but the first, which stands for the end of the text before;
+        ``tables`` come from :meth:`by_class`.
         """
         total = 0.0
         count = -(-len(begins) // SCORED)
@@ -192,17 +210,20 @@ class Attention:
         padded[CONTEXT:CONTEXT + len(begins)] = kinds[:-1]
         wanted = np.zeros(count * SCORED, bool)
         wanted[:len(begins)] = begins
-        for a in range(0, count, 256):
-            b = min(a + 256, count)
-            windows = np.lib.stride_tricks.sliding_window_view(padded, CONTEXT + SCORED)[a * SCORED:b * SCORED:SCORED]
+        for a in range(0, count, 64):
+            b = min(a + 64, count)
+            windows = padded[np.arange(a, b)[:, None] * SCORED + np.arange(CONTEXT + SCORED)]
             here = wanted[a * SCORED:b * SCORED]
-            logits, _ = self.forward(windows, SCORED, here.reshape(-1, SCORED))
+            logits, _ = self.forward(windows, SCORED, here.reshape(-1, SCORED), tables)
             total += float(logits[np.arange(len(logits)), kinds[1 + a * SCORED + np.flatnonzero(here)]].sum(dtype=np.float64))
+            total -= float(np.log(np.exp(logits, out=logits) @ np.ones(CLASSES, np.float32)).sum(dtype=np.float64))
         return total
 
 
 def _scored(model: Attention, kind: np.ndarray, share: np.ndarray, begins_of, frequent: np.ndarray, counts: np.ndarray):
     """What frequent words add to a text's score, its other words, and what its first subwords gain over their frequency."""
+    tables = model.by_class()
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in texts_of(batches):
             words, bounds = word_hashes(data, offsets)
@@ -213,7 +234,7 @@ def _scored(model: Attention, kind: np.ndarray, share: np.ndarray, begins_of, fr
             for ids in rows.column("ids"):
                 own = np.frombuffer(ids.as_buffer(), np.uint16)
                 begins, kinds = begins_of(own), np.concatenate([[kind[END]], kind[own]])
-                gain.append((model.score(kinds, begins) - share[kinds[1:][begins]].sum()) / np.log(10))
+                gain.append((model.score(kinds, begins, tables) - share[kinds[1:][begins]].sum()) / np.log(10))
             yield pa.record_batch({
                 "row": rows.column("row"), "doc_id": rows.column("doc_id"), "n_tokens": pa.array(np.diff(bounds) + 1),
                 "n_frequent": pa.array(np.diff(seen[bounds])), "logs": pa.array(np.diff(sums[bounds])),
