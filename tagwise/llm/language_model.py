@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagwise.llm.packing import END
-from tagwise.llm.subwords import SLICE_BYTES, subwords, vocabulary_file
+from tagwise.llm.subwords import SLICE_BYTES, subwords, unload, vocabulary_file
 from tagwise.llm.tables import read_table, saved
 from tagwise.llm.words import mix, texts_of, word_hashes
 
@@ -55,6 +55,7 @@ def _encoded(vocabulary: str):
 
 
 def _counted_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    unload()
     words, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
 
     def merged():
@@ -225,6 +226,7 @@ def _scored(model: Attention, kind: np.ndarray, share: np.ndarray, begins_of, fr
     tables = model.by_class()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unload()
         for rows, data, offsets in texts_of(batches):
             words, bounds = word_hashes(data, offsets)
             at = np.minimum(np.searchsorted(frequent, words), len(frequent) - 1)

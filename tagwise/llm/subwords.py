@@ -11,6 +11,7 @@ import base64
 import os
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 
 from tagwise.llm.words import EXACT_VALUES, hash_runs
@@ -132,3 +133,10 @@ def subwords(path: str) -> Subwords:
     if path not in _loaded:
         _loaded[path] = Subwords(path)
     return _loaded[path]
+
+
+def unload() -> None:
+    """Free the encoders and the cuts they remember, in processes that go on to other work."""
+    if _loaded:
+        _loaded.clear()
+        pa.default_memory_pool().release_unused()
