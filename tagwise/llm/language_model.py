@@ -3,9 +3,12 @@
 A word's probability has two factors.  The first is the chance that it begins with its
 first subword, given the subwords before it: one layer of causal self-attention,
 trained in numpy, on top of corpus counts of which subword begins a word after
-which other.  The second is the word's frequency in the corpus among words that
-begin alike.  Frequent subwords are classes of their own, the others share
-classes of similar frequency.  Texts are scored in overlapping windows, so each
+which other.  The second is the word's frequency in the corpus among the words whose
+first subword is of the same class.  Frequent subwords are classes of their own, the
+others share classes of similar frequency.  A word begins with another subword after a
+space than at the start of a text or line, so both factors are taken separately for
+words with and without a space; either way the probabilities of all words, the end of the text
+and, in each class, one word not seen before add up to 1.  Texts are scored in overlapping windows, so each
 word is scored once and sees at least ``CONTEXT`` subwords before it where the
 text has them.
 """
@@ -22,7 +25,7 @@ from pyspark.sql import functions as F
 from tagwise.llm.packing import END
 from tagwise.llm.subwords import SLICE_BYTES, subwords, unload, vocabulary_file
 from tagwise.llm.tables import read_table, saved
-from tagwise.llm.words import mix, texts_of, word_hashes
+from tagwise.llm.words import LOWER_VALUES, WORD_BYTES, hash_runs, mix, runs, texts_of, word_hashes
 
 #: Classes of subwords, and how many of them hold a single one.
 CLASSES, SINGLE = 128, 96
@@ -54,23 +57,37 @@ def _encoded(vocabulary: str):
     return run
 
 
-def _counted_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    unload()
-    words, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+def _counted_words(vocabulary: str):
+    """Count words.
 
-    def merged():
-        values, place = np.unique(np.concatenate(words), return_inverse=True)
-        return values, np.bincount(place, np.concatenate(counts), len(values)).astype(np.int64)
-    for rows, data, offsets in texts_of(batches, most=SLICE_BYTES):
-        found, n = np.unique(word_hashes(data, offsets)[0], return_counts=True)
-        words += [found, _TEXT_END]
-        counts += [n, np.array([len(rows)])]
-        if sum(map(len, words)) > 2_000_000:
-            values, total = merged()
-            yield pa.record_batch({"word": pa.array(values.view(np.int64)), "n": pa.array(total)})
-            words, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    values, total = merged()
-    yield pa.record_batch({"word": pa.array(values.view(np.int64)), "n": pa.array(total)})
+    ``first`` holds the id of each word's first subword without a space before it and, from bit 16 on, with one.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = subwords(vocabulary)
+        encoder.forget()
+
+        def none():
+            return _TEXT_END, np.zeros(1, np.int64), np.array([END | END << 16])
+        words, counts, firsts = none()
+        for rows, data, offsets in texts_of(batches, most=SLICE_BYTES):
+            starts, ends = runs(WORD_BYTES[data], offsets)
+            found, at, n = np.unique(hash_runs(LOWER_VALUES[data], starts, ends), return_index=True, return_counts=True)
+            place = np.searchsorted(words, found)
+            known = words[np.minimum(place, len(words) - 1)] == found
+            counts[place[known]] += n[known]
+            counts[words == _TEXT_END] += len(rows)
+            if not known.all():
+                begin, sizes = starts[at[~known]], (ends - starts)[at[~known]]
+                upto = np.cumsum(sizes) - sizes
+                listed = np.insert(data[np.repeat(begin - upto, sizes) + np.arange(sizes.sum())], upto, 10).tobytes()
+                first = encoder.first_ids(listed).astype(np.int64) | encoder.first_ids(listed, b" ").astype(np.int64) << 16
+                words, counts, firsts = (np.insert(old, place[~known], new) for old, new in (
+                    (words, found[~known]), (counts, n[~known]), (firsts, first)))
+            if len(words) > 2_000_000:
+                yield pa.record_batch({"word": pa.array(words.view(np.int64)), "n": pa.array(counts), "first": pa.array(firsts)})
+                words, counts, firsts = none()
+        yield pa.record_batch({"word": pa.array(words.view(np.int64)), "n": pa.array(counts), "first": pa.array(firsts)})
+    return run
 
 
 def _tally(bins: int, of=lambda ids: ids):
@@ -109,6 +126,16 @@ def _classes(counts: np.ndarray) -> np.ndarray:
     return kind
 
 
+def _word_shares(masses: np.ndarray, kind: np.ndarray) -> np.ndarray:
+    """Log of the share of all words, by frequency, that begin with each class: without a space before them, and with one.
+
+    ``masses`` has twice the smoothed frequency of the words with each first subword.  One word not
+    seen before counts in every class.
+    """
+    sums = np.array([np.bincount(kind, mass, CLASSES) for mass in masses.reshape(2, -1)])
+    return np.log((sums + 1) / (masses.sum() / 2 + 1))
+
+
 def _word_begins(ids: np.ndarray, blank: np.ndarray, spaced: np.ndarray) -> np.ndarray:
     """Which subwords of a text begin a word or end the text."""
     begins = spaced[ids]
@@ -118,12 +145,23 @@ def _word_begins(ids: np.ndarray, blank: np.ndarray, spaced: np.ndarray) -> np.n
     return begins
 
 
+def _fits(kind: np.ndarray, blank: np.ndarray, spaced: np.ndarray) -> np.ndarray:
+    """Which classes hold subwords that begin words without a space before them, and with one; texts can end after either."""
+    fits = np.zeros((CLASSES, 2), bool)
+    ids = np.flatnonzero(~blank)
+    fits[kind[ids], spaced[ids].astype(int)] = True
+    fits[kind[END]] = True
+    return fits
+
+
 class Attention:
     """One layer of causal self-attention that adds to the log counts of what follows a class."""
 
-    def __init__(self, followers: np.ndarray):
+    def __init__(self, followers: np.ndarray, fits: np.ndarray):
+        """``fits`` has a column each for words without and with a space before them: which classes can begin them."""
         draw = np.random.default_rng(1)
         share = (followers.sum(axis=0) + 0.5) / (followers.sum() + 0.5 * CLASSES)
+        self.fits = fits.astype(np.float32)
         self.follow = np.log((followers + 20 * share) / (followers.sum(axis=1, keepdims=True) + 20)).astype(np.float32)
         scale = {"embed": (CLASSES, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH)}
         self.weights = {name: draw.normal(0, WIDTH ** -0.5, shape).astype(np.float32) for name, shape in scale.items()}
@@ -199,13 +237,13 @@ class Attention:
                 self.weights[name] = (self.weights[name] - rate * (1 - step / (steps + 1)) * (first[name] / (1 - 0.9 ** step)) / (
                     np.sqrt(second[name] / (1 - 0.99 ** step)) + 1e-8)).astype(np.float32)
 
-    def score(self, kinds: np.ndarray, begins: np.ndarray, tables: tuple) -> float:
+    def score(self, kinds: np.ndarray, begins: np.ndarray, spaced: np.ndarray, tables: tuple) -> float:
         """Natural log probability of the classes that begin words, each given those before it.
 
         ``begins`` says so for every class but the first, which stands for the end of the text before;
-        ``tables`` come from :meth:`by_class`.
+        ``spaced`` says for each that begins a word whether a space is before it; ``tables`` come from :meth:`by_class`.
         """
-        total = 0.0
+        total, done = 0.0, 0
         count = -(-len(begins) // SCORED)
         padded = np.full(CONTEXT + count * SCORED, -1)
         padded[CONTEXT:CONTEXT + len(begins)] = kinds[:-1]
@@ -217,11 +255,20 @@ class Attention:
             here = wanted[a * SCORED:b * SCORED]
             logits, _ = self.forward(windows, SCORED, here.reshape(-1, SCORED), tables)
             total += float(logits[np.arange(len(logits)), kinds[1 + a * SCORED + np.flatnonzero(here)]].sum(dtype=np.float64))
-            total -= float(np.log(np.exp(logits, out=logits) @ np.ones(CLASSES, np.float32)).sum(dtype=np.float64))
+            form = spaced[done:done + len(logits)].astype(int)
+            total -= float(np.log((np.exp(logits, out=logits) @ self.fits)[np.arange(len(form)), form]).sum(dtype=np.float64))
+            done += len(form)
         return total
 
 
-def _scored(model: Attention, kind: np.ndarray, share: np.ndarray, begins_of, frequent: np.ndarray, counts: np.ndarray):
+def _after_space(ids: np.ndarray, begins: np.ndarray, blank: np.ndarray, spaced: np.ndarray) -> np.ndarray:
+    """For each subword that begins a word or ends the text, whether it stands where words have a space before them."""
+    out = spaced[ids]
+    out[-1] = len(ids) > 1 and not blank[ids[-2]]
+    return out[begins]
+
+
+def _scored(model: Attention, kind: np.ndarray, share: np.ndarray, blank: np.ndarray, spaced: np.ndarray, frequent: np.ndarray, counts: np.ndarray):
     """What frequent words add to a text's score, its other words, and what its first subwords gain over their frequency."""
     tables = model.by_class()
 
@@ -235,8 +282,9 @@ def _scored(model: Attention, kind: np.ndarray, share: np.ndarray, begins_of, fr
             gain = []
             for ids in rows.column("ids"):
                 own = np.frombuffer(ids.as_buffer(), np.uint16)
-                begins, kinds = begins_of(own), np.concatenate([[kind[END]], kind[own]])
-                gain.append((model.score(kinds, begins, tables) - share[kinds[1:][begins]].sum()) / np.log(10))
+                begins, kinds = _word_begins(own, blank, spaced), np.concatenate([[kind[END]], kind[own]])
+                form = _after_space(own, begins, blank, spaced)
+                gain.append((model.score(kinds, begins, form, tables) - share[form.astype(int), kinds[1:][begins]].sum()) / np.log(10))
             yield pa.record_batch({
                 "row": rows.column("row"), "doc_id": rows.column("doc_id"), "n_tokens": pa.array(np.diff(bounds) + 1),
                 "n_frequent": pa.array(np.diff(seen[bounds])), "logs": pa.array(np.diff(sums[bounds])),
@@ -262,12 +310,12 @@ def score_texts(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
                              F.coalesce("train", F.lit(False)).alias("train"), lowered.alias("text"))
                  .mapInArrow(_encoded(vocabulary), "row long, doc_id long, train boolean, text string, ids binary"), "subwords")
     learned = rows.where("train")
-    words = saved(learned.select("text").mapInArrow(_counted_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-                  .where("n > 0"), "word-counts")
+    words = saved(learned.select("text").mapInArrow(_counted_words(vocabulary), "word long, n long, first long").groupBy("word")
+                  .agg(F.sum("n").alias("n"), F.max("first").alias("first")).where("n > 0"), "word-counts")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     if not total:  # nothing to learn from: every word is new
-        words = docs.sparkSession.createDataFrame([(0, 0)], "word long, n long")
-    top = words.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
+        words = docs.sparkSession.createDataFrame([(0, 0, 0)], "word long, n long, first long")
+    top = words.select("word", "n").orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
     frequent, counts = top.column("word").to_numpy().view(np.uint64), top.column("n").to_numpy()
     order = np.argsort(frequent)
     frequent, counts = frequent[order], counts[order]
@@ -285,8 +333,10 @@ def score_texts(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
         return kinds[:-1][begins] * CLASSES + kinds[1:][begins]
     followers = _summed(learned.select("ids").mapInArrow(_tally(CLASSES ** 2, pairs), "key long, n long"), CLASSES ** 2)
     followers = followers.reshape(CLASSES, CLASSES)
-    share = np.log((followers.sum(axis=0) + 0.5) / (followers.sum() + 0.5 * CLASSES))
-    model = Attention(followers)
+    firsts = F.array(F.col("first").bitwiseAND(0xFFFF), F.shiftright("first", 16) + (1 << 16))
+    masses = _summed(words.where("n > 0").select(F.explode(firsts).alias("key"), (2 * F.col("n") + 1).alias("n")), 1 << 17)
+    share = _word_shares(masses, kind)
+    model = Attention(followers, _fits(kind, blank, spaced))
     length = SCORED + CONTEXT + 1
     places = F.floor(F.octet_length("ids") / (2 * length)).cast("int")
     place = F.pmod(F.xxhash64("row"), places).cast("int")
@@ -296,7 +346,7 @@ def score_texts(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     model.train(kind[windows], np.array([begins_of(window) for window in windows]).reshape(windows.shape))
 
     scored = saved(rows.select("row", "doc_id", "text", "ids").mapInArrow(
-        _scored(model, kind, share, begins_of, frequent, counts),
+        _scored(model, kind, share, blank, spaced, frequent, counts),
         "row long, doc_id long, n_tokens long, n_frequent long, logs double, rare array<long>, gain double"), "scores")
     rare = scored.select("row", F.explode("rare").alias("word")).join(words, "word").groupBy("row").agg(
         F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 0.5) - F.log10(F.lit(0.5))).alias("more"))

@@ -46,7 +46,7 @@ class Subwords:
         self._tokens = ranks
         for token, rank in ranks.items():
             self.lengths[rank] = len(token)
-        self._forget()
+        self.forget()
 
     def spaces(self) -> tuple[np.ndarray, np.ndarray]:
         """For every id whether it is all white space, and whether it is white space and then something else."""
@@ -56,8 +56,8 @@ class Subwords:
             spaced[rank] = not blank[rank] and token[:1].isspace()
         return blank, spaced
 
-    def _forget(self) -> None:
-        """Cuts are kept as sorted hashes, each with the place of its ids in the pool."""
+    def forget(self) -> None:
+        """Free all remembered cuts.  They are kept as sorted hashes, each with the place of its ids in the pool."""
         self.hashes = np.zeros(0, np.uint64)
         self.begin, self.size = np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.pool = [np.zeros(0, np.uint32)]
@@ -66,6 +66,13 @@ class Subwords:
     def _ids(self, text: bytes) -> np.ndarray:
         return self.encoding.encode_to_numpy(text.decode(errors="replace"), disallowed_special=())
 
+    def first_ids(self, words: bytes, before: bytes = b"") -> np.ndarray:
+        """First id of every word, each of which follows a line feed in ``words``, with ``before`` put in front of it."""
+        text = words.replace(b"\n", b"\n" + before).decode(errors="replace")
+        starts = np.flatnonzero(np.frombuffer(text.encode(), np.uint8) == 10) + 1
+        ids = self.encoding.encode_to_numpy(text, disallowed_special=())
+        return ids[np.searchsorted(np.cumsum(self.lengths[ids]), starts, "right")]
+
     def _learn(self, hashes: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, spaced: np.ndarray) -> None:
         """Encode new cuts, given in the order of the text, as one text.
 
@@ -96,7 +103,7 @@ class Subwords:
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
         if len(self.hashes) > REMEMBERED:
-            self._forget()
+            self.forget()
         spaced = np.zeros(len(data), bool)
         spaced[:-1] = (data[:-1] == 32) & _BEGINS[data[1:]]
         spaced[offsets[1:][offsets[1:] > 0] - 1] = False  # the byte after a text's last one is another text's

@@ -7,10 +7,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tagwise.llm import language_model, packing, quality, similar_vectors, web_archives
+from tagwise.llm.subwords import subwords, vocabulary_file
 
 
 def given(spark, name):
@@ -96,3 +98,23 @@ def test_language_model_beats_word_counts_on_held_out_texts(spark):
         assert abs(rows[d].base_score - base) < 1e-6 and rows[d].n_known == sum(counts[w] > 0 for w in words) and rows[d].train_tokens == total
     held = [rows[d] for d in rows if d % 5 == 1]
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
+
+
+def test_word_probabilities_add_up_to_one_with_and_without_a_space_before():
+    text = "the cat sat on the mat\nthe dog saw Zürich\n\nnobody's cat, 'tis 42 " * 3 + "unspaced\tunfold"
+    encoder = subwords(vocabulary_file())
+    ids = np.append(encoder.encoding.encode_to_numpy(text), packing.END)
+    kind = language_model._classes(np.bincount(ids, minlength=1 << 16))
+    words = pa.Table.from_batches(language_model._counted_words(vocabulary_file())(iter([pa.record_batch({"text": [text]})])))
+    n, first = words.column("n").to_numpy(), words.column("first").to_numpy()
+    assert n.sum() == len(text.split()) + 1
+    forms = np.array([first & 0xFFFF, first >> 16])
+    share = language_model._word_shares(np.concatenate([np.bincount(form, 2 * n + 1, 1 << 16) for form in forms]), kind)
+    fits = language_model._fits(kind, *encoder.spaces())
+    model = language_model.Attention(np.random.default_rng(0).integers(0, 50, (language_model.CLASSES,) * 2), fits)
+    whole = n.sum() + 0.5 * (len(n) + 1)
+    for before in (packing.END, *encoder.encoding.encode("\n"), *encoder.encoding.encode(" cat")):
+        for form in (0, 1):
+            chance = np.exp([model.score(np.array([kind[before], c]), np.ones(1, bool), np.array([form]), model.by_class())
+                             for c in range(language_model.CLASSES)] - share[form])
+            assert abs(((n + 0.5) * chance[kind[forms[form]]]).sum() / whole + 0.5 * chance[fits[:, form]].sum() / whole - 1) < 1e-4
