@@ -2,7 +2,7 @@
 
 A word's probability has two factors.  The first is the chance that it begins with its
 first subword, given the subwords before it: one layer of causal self-attention,
-trained in numpy, on top of corpus counts of which subword begins a word after
+trained in numpy by all tasks on their own texts with weights averaged between rounds, on top of corpus counts of which subword begins a word after
 which other.  The second is the word's frequency in the corpus among the words whose
 first subword is of the same class.  Frequent subwords are classes of their own, the
 others share classes of similar frequency.  A word begins with another subword after a
@@ -33,8 +33,10 @@ CLASSES, SINGLE = 128, 96
 SCORED, CONTEXT = 32, 32
 #: Numbers per subword in the attention layer.
 WIDTH = 16
-#: Windows drawn to train the attention weights, steps, and windows per step.
-DRAWN, STEPS, BATCH = 8192, 250, 64
+#: Rounds in which the attention weights are trained, each on its share of all texts, and windows per step.
+ROUNDS, BATCH = 4, 64
+#: Steps that a small corpus is repeated for, and how often at most.
+STEPS, REPEATS = 250, 20
 #: Most frequent words whose counts every task holds; counts of the others are joined.
 FREQUENT = 200_000
 
@@ -167,6 +169,12 @@ class Attention:
         self.weights = {name: draw.normal(0, WIDTH ** -0.5, shape).astype(np.float32) for name, shape in scale.items()}
         self.weights |= {"out": np.zeros((WIDTH, CLASSES), np.float32), "distance": np.zeros(SCORED + CONTEXT, np.float32)}
 
+    def load(self, values: np.ndarray) -> None:
+        """Set all weights from one row of numbers."""
+        ends = np.cumsum([w.size for w in self.weights.values()])
+        self.weights = {name: part.reshape(w.shape).astype(np.float32)
+                        for (name, w), part in zip(self.weights.items(), np.split(values, ends[:-1]))}
+
     def by_class(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Query, key and value of every class; the last key and value stand for padding.
 
@@ -197,45 +205,48 @@ class Attention:
         logits += self.follow.take(last[wanted], axis=0)
         return logits, (query[..., :WIDTH], key[..., :WIDTH], value[..., :WIDTH], distance, attention, mixed)
 
-    def gradients(self, kinds: np.ndarray, begins: np.ndarray) -> dict:
-        """Gradients of the mean loss of predicting the classes that begin words from those before them."""
+    def gradients(self, kinds: np.ndarray, begins: np.ndarray, spaced: np.ndarray) -> dict:
+        """Gradients of the mean loss of predicting the classes that begin words from those before them; -1 pads the front."""
         w, inputs, wanted = self.weights, kinds[:, :-1], begins[:, 1:]
         targets = kinds[:, 1:][wanted]
         logits, (query, key, value, distance, attention, mixed) = self.forward(inputs, inputs.shape[1], wanted, self.by_class())
-        embedded = w["embed"][inputs]
-        attention /= attention.sum(axis=2, keepdims=True)
+        attention /= attention.sum(axis=2, keepdims=True) + np.float32(1e-30)
         error = np.exp(logits)
+        error *= self.fits.T[spaced[:, 1:][wanted].astype(int)]
         error /= error.sum(axis=1, keepdims=True)
         error[np.arange(len(targets)), targets] -= 1
         error /= max(len(targets), 1)
 
-        def outer(a, b):
-            return np.einsum("bti,btj->ij", a, b, optimize=True)
         back = np.zeros((*inputs.shape, WIDTH), np.float32)
         back[wanted] = error @ w["out"].T
-        weight = back @ value.transpose(0, 2, 1)
-        weight = attention * (weight - (weight * attention).sum(axis=2, keepdims=True))
-        to_query, to_key = weight @ key * np.float32(WIDTH ** -0.5), weight.transpose(0, 2, 1) @ query
-        to_value = attention.transpose(0, 2, 1) @ back
-        embed = np.zeros_like(w["embed"])
-        np.add.at(embed, inputs, to_query @ w["query"].T + to_key @ w["key"].T + to_value @ w["value"].T)
+        weight = back @ np.ascontiguousarray(value.transpose(0, 2, 1))
+        weight -= np.einsum("bij,bij->bi", weight, attention)[:, :, None]
+        weight *= attention
+        before = weight.transpose(0, 2, 1)
+        each = np.concatenate([weight @ key * np.float32(WIDTH ** -0.5), before @ query, attention.transpose(0, 2, 1) @ back], axis=2)
+        order = np.argsort(inputs, axis=None, kind="stable")
+        found, first = np.unique(inputs.ravel()[order], return_index=True)
+        sums = np.zeros((CLASSES + 1, 3 * WIDTH), np.float32)  # by class; padding is last
+        sums[found] = np.add.reduceat(each.reshape(-1, 3 * WIDTH)[order], first)
+        parts = dict(zip(("query", "key", "value"), np.split(sums[:-1], 3, axis=1)))
         near = distance >= 0
-        return {"out": mixed.T @ error, "query": outer(embedded, to_query), "key": outer(embedded, to_key),
-                "value": outer(embedded, to_value), "embed": embed,
+        return {"out": mixed.T @ error, **{name: w["embed"].T @ part for name, part in parts.items()},
+                "embed": sum(part @ w[name].T for name, part in parts.items()),
                 "distance": np.bincount(distance[near], weight.sum(axis=0)[near], len(w["distance"])).astype(np.float32)}
 
-    def train(self, windows: np.ndarray, begins: np.ndarray, steps: int = STEPS, rate: float = 0.01) -> None:
-        """Adam over random batches of windows of classes."""
-        draw = np.random.default_rng(2)
+    def train(self, batches: Iterator[tuple[np.ndarray, ...]], rate: float) -> int:
+        """Adam over batches of windows: classes, which of them begin words, and which have a space before them."""
         first = {k: np.zeros_like(v) for k, v in self.weights.items()}
         second = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        for step in range(1, steps + 1 if len(windows) else 1):
-            batch = draw.integers(0, len(windows), BATCH)
-            for name, gradient in self.gradients(windows[batch], begins[batch]).items():
+        seen = 0
+        for step, batch in enumerate(batches, 1):
+            seen += len(batch[0])
+            for name, gradient in self.gradients(*batch).items():
                 first[name] = 0.9 * first[name] + 0.1 * gradient
                 second[name] = 0.99 * second[name] + 0.01 * gradient ** 2
-                self.weights[name] = (self.weights[name] - rate * (1 - step / (steps + 1)) * (first[name] / (1 - 0.9 ** step)) / (
+                self.weights[name] = (self.weights[name] - rate * (first[name] / (1 - 0.9 ** step)) / (
                     np.sqrt(second[name] / (1 - 0.99 ** step)) + 1e-8)).astype(np.float32)
+        return seen
 
     def score(self, kinds: np.ndarray, begins: np.ndarray, spaced: np.ndarray, tables: tuple) -> float:
         """Natural log probability of the classes that begin words, each given those before it.
@@ -261,11 +272,57 @@ class Attention:
         return total
 
 
-def _after_space(ids: np.ndarray, begins: np.ndarray, blank: np.ndarray, spaced: np.ndarray) -> np.ndarray:
-    """For each subword that begins a word or ends the text, whether it stands where words have a space before them."""
+def _after_space(ids: np.ndarray, blank: np.ndarray, spaced: np.ndarray) -> np.ndarray:
+    """For each subword that begins a word, and for the end of the text, whether words there have a space before them."""
     out = spaced[ids]
     out[-1] = len(ids) > 1 and not blank[ids[-2]]
-    return out[begins]
+    return out
+
+
+def _windows(ids: np.ndarray, kind: np.ndarray, blank: np.ndarray, spaced: np.ndarray) -> tuple[np.ndarray, ...]:
+    """All of a text in windows for :meth:`Attention.train`; each subword is predicted in one of them."""
+    length = SCORED + CONTEXT
+    count = -(-len(ids) // length)
+    at = np.arange(count)[:, None] * length + np.arange(length + 1)
+    out = []
+    for values, padding in ((np.append(kind[END], kind[ids]), -1), (np.append(False, _word_begins(ids, blank, spaced)), False),
+                            (np.append(False, _after_space(ids, blank, spaced)), False)):
+        out.append(np.concatenate([np.full(count * length - len(ids), padding, values.dtype), values])[at])
+    return tuple(out)
+
+
+def _trained(model: Attention, kind: np.ndarray, blank: np.ndarray, spaced: np.ndarray, turn: int, repeats: int):
+    """Train on the texts of a partition whose turn it is; weights are returned times the number of windows, in 2**-24."""
+    def batches(texts: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+        draw = np.random.default_rng(turn)
+        held, size, passed = [], 0, turn
+
+        def dealt():
+            joined = [np.concatenate(parts) for parts in zip(*held)]
+            for _ in range(repeats):
+                order = draw.permutation(size)
+                for a in range(0, size, BATCH):
+                    yield tuple(part[order[a:a + BATCH]] for part in joined)
+        for batch in texts:
+            for ids in batch.column("ids"):
+                passed += 1
+                if passed % ROUNDS:
+                    continue
+                held.append(_windows(np.frombuffer(ids.as_buffer(), np.uint16), kind, blank, spaced))
+                size += len(held[-1][0])
+                if size >= 64 * BATCH:
+                    yield from dealt()
+                    held, size = [], 0
+        if size:
+            yield from dealt()
+
+    def run(texts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unload()
+        seen = model.train(batches(texts), 0.01 * (1 - turn / ROUNDS)) // repeats
+        values = np.concatenate([w.ravel() for w in model.weights.values()]).astype(np.float64)
+        sums = np.append(np.rint(values * 2 ** 24).astype(np.int64) * seen, seen)
+        yield pa.record_batch({"key": pa.array(np.arange(len(sums))), "n": pa.array(sums)})
+    return run
 
 
 def _scored(model: Attention, kind: np.ndarray, share: np.ndarray, blank: np.ndarray, spaced: np.ndarray, frequent: np.ndarray, counts: np.ndarray):
@@ -283,7 +340,7 @@ def _scored(model: Attention, kind: np.ndarray, share: np.ndarray, blank: np.nda
             for ids in rows.column("ids"):
                 own = np.frombuffer(ids.as_buffer(), np.uint16)
                 begins, kinds = _word_begins(own, blank, spaced), np.concatenate([[kind[END]], kind[own]])
-                form = _after_space(own, begins, blank, spaced)
+                form = _after_space(own, blank, spaced)[begins]
                 gain.append((model.score(kinds, begins, form, tables) - share[form.astype(int), kinds[1:][begins]].sum()) / np.log(10))
             yield pa.record_batch({
                 "row": rows.column("row"), "doc_id": rows.column("doc_id"), "n_tokens": pa.array(np.diff(bounds) + 1),
@@ -300,8 +357,8 @@ def score_texts(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     (A-Z); null texts are empty and only end.  For comparison, words split at
     ASCII white space, and one end per text, are also scored by their smoothed frequency
     alone.  Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in
-    training), ``train_tokens``, ``base_score`` and ``score``.  Counts cover all
-    training rows; only the attention weights come from ``DRAWN`` windows.
+    training), ``train_tokens``, ``base_score`` and ``score``.  Counts and attention
+    weights are learned from all training rows.
     Null ids and repeated rows are scored like any other row.
     """
     vocabulary = vocabulary or vocabulary_file()
@@ -337,13 +394,13 @@ def score_texts(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     masses = _summed(words.where("n > 0").select(F.explode(firsts).alias("key"), (2 * F.col("n") + 1).alias("n")), 1 << 17)
     share = _word_shares(masses, kind)
     model = Attention(followers, _fits(kind, blank, spaced))
-    length = SCORED + CONTEXT + 1
-    places = F.floor(F.octet_length("ids") / (2 * length)).cast("int")
-    place = F.pmod(F.xxhash64("row"), places).cast("int")
-    drawn = (learned.where(places > 0).select(F.xxhash64("row", F.lit(1)).alias("draw"),
-             F.substr("ids", place * (2 * length) + 1, F.lit(2 * length)).alias("window")).orderBy("draw").limit(DRAWN).select("window").toArrow())
-    windows = np.frombuffer(b"".join(drawn.column("window").to_pylist()), np.uint16).reshape(-1, length)
-    model.train(kind[windows], np.array([begins_of(window) for window in windows]).reshape(windows.shape))
+    n_windows = learned.agg(F.sum(F.ceil(F.octet_length("ids") / (2 * (SCORED + CONTEXT))))).first()[0] or 0
+    repeats = min(max(STEPS * BATCH // max(n_windows, 1), 1), REPEATS)
+    size = sum(w.size for w in model.weights.values())
+    for turn in range(ROUNDS if n_windows else 0):
+        sums = _summed(learned.select("ids").mapInArrow(_trained(model, kind, blank, spaced, turn, repeats), "key long, n long"), size + 1)
+        if sums[-1]:
+            model.load(sums[:-1] / (sums[-1] * 2.0 ** 24))
 
     scored = saved(rows.select("row", "doc_id", "text", "ids").mapInArrow(
         _scored(model, kind, share, blank, spaced, frequent, counts),

@@ -118,3 +118,41 @@ def test_word_probabilities_add_up_to_one_with_and_without_a_space_before():
             chance = np.exp([model.score(np.array([kind[before], c]), np.ones(1, bool), np.array([form]), model.by_class())
                              for c in range(language_model.CLASSES)] - share[form])
             assert abs(((n + 0.5) * chance[kind[forms[form]]]).sum() / whole + 0.5 * chance[fits[:, form]].sum() / whole - 1) < 1e-4
+
+
+def test_attention_learns_from_every_text_once():
+    draw = np.random.default_rng(0)
+    kind, blank, spaced = np.arange(1 << 16) % language_model.CLASSES, np.zeros(1 << 16, bool), np.ones(1 << 16, bool)
+    texts = [np.append(draw.integers(2, 1 << 16, n), packing.END).astype(np.uint16) for n in [0, 1, 63, 64, 200, 5000] * 9]
+    for ids in texts:
+        kinds, begins, _ = language_model._windows(ids, kind, blank, spaced)
+        assert kinds[:, 1:][begins[:, 1:]].tolist() == kind[ids].tolist()
+    seen = 0
+    for turn in range(language_model.ROUNDS):
+        model = language_model.Attention(np.ones((language_model.CLASSES,) * 2), np.ones((language_model.CLASSES, 2)))
+        batch = pa.record_batch({"ids": pa.array([ids.tobytes() for ids in texts], pa.binary())})
+        seen += next(language_model._trained(model, kind, blank, spaced, turn, 2)(iter([batch]))).column("n")[-1].as_py()
+    assert seen == sum(-(-len(ids) // 64) for ids in texts)
+
+
+def test_attention_gradients_equal_differences_of_the_loss():
+    draw = np.random.default_rng(0)
+    model = language_model.Attention(draw.integers(0, 9, (language_model.CLASSES,) * 2), np.ones((language_model.CLASSES, 2)))
+    model.load(draw.normal(0, 0.5, sum(w.size for w in model.weights.values())))
+    kinds = draw.integers(0, language_model.CLASSES, (8, 65))
+    kinds[0, :20] = -1
+    begins = (kinds >= 0) & (draw.random(kinds.shape) < 0.7)
+    begins[0, :21] = False
+
+    def loss():
+        logits, _ = model.forward(kinds[:, :-1], 64, begins[:, 1:], model.by_class())
+        logits = logits.astype(float)
+        return (np.log(np.exp(logits).sum(axis=1)) - logits[np.arange(len(logits)), kinds[:, 1:][begins[:, 1:]]]).mean()
+    for name, gradient in model.gradients(kinds, begins, begins).items():
+        way, old = np.sign(gradient).astype(np.float32) * np.float32(1e-3), model.weights[name]
+        ends = []
+        for sign in (1, -1):
+            model.weights[name] = old + sign * way
+            ends.append(loss())
+        model.weights[name] = old
+        assert abs((ends[0] - ends[1]) / 2e-3 / np.abs(gradient).sum() - 1) < 0.03, name
