@@ -3,12 +3,12 @@
 Documents are sets of five-word shingles.  Equal sets collapse to one class
 first, so copies cost nothing further.  Independent trees then send every class
 to the node of one of its minwise tokens; nodes that are still large branch on
-further minwise tokens, and small nodes are compared exhaustively by sketches.
+minwise tokens that their tree has not used yet, and small nodes are compared exhaustively by sketches.
 Classes whose sketches look alike are gathered, and the links among them are
 confirmed on their full shingle sets.
 
-With eight trees a pair at the threshold shares no node with a chance below
-one in a million.  Work on a group of texts that are all alike but not equal
+With nine trees a pair with similarity 0.8 shares no node with a chance below
+one in a million, also if all its nodes branch at every level.  Work on a group of texts that are all alike but not equal
 grows with the square of the group's size, spread over tasks of bounded size.
 """
 
@@ -28,10 +28,11 @@ from tagwise.llm.words import mix, shingle_hashes, texts_of, word_hashes
 
 #: Words in a shingle.
 WIDTH = 5
-#: Minwise tokens in a sketch, and independent trees (at most half the tokens).
-TOKENS, TREES = 64, 8
-#: Children that a member of a large node joins, and levels of branching.
-CHILDREN, LEVELS = 2, 3
+#: Minwise tokens in a sketch, and independent trees.
+TOKENS, TREES = 64, 9
+#: Children that a member of a large node joins, and levels of nodes.  The tokens of the first
+#: two levels are all different; those of the third are different within each tree.
+CHILDREN, LEVELS = 3, 3
 #: Members compared in one task: by sketches, and by full sets.
 NODE_ROWS, SET_ROWS = 4096, 2048
 #: Equal tokens of a sketch from which a pair is checked.  A pair with
@@ -151,20 +152,23 @@ def _sized(members: DataFrame, key: str) -> DataFrame:
 
 def _candidate_edges(classes: DataFrame) -> DataFrame:
     """Edges between classes that meet in a node of some tree and have like sketches."""
-    members = saved(_sized(classes.select("rep", F.explode("nodes").alias("node")), "node"), "tree")
+    members = saved(_sized(classes.select("rep", F.posexplode("nodes").alias("place", "node")), "node"), "tree")
     leaves = members.where(F.col("size") <= NODE_ROWS)
-    tokens = classes.select("rep", "nodes")
-    for level in range(1, LEVELS):
+    used, width = TREES, TREES
+    for _ in range(1, LEVELS):
         large = members.where(F.col("size") > NODE_ROWS).drop("size")
         if large.isEmpty():
             break
-        # each member of a large node joins the children of two minwise tokens chosen by the node
-        picked = [F.pmod(F.xxhash64("node", F.lit(level), F.lit(i)), F.lit(TREES)).cast("int") for i in range(CHILDREN)]
-        children = F.array(*[F.xxhash64("node", F.element_at("nodes", p + 1), p) for p in picked])
-        members = saved(_sized(large.join(tokens, "rep").select("rep", F.explode(F.array_distinct(children)).alias("node")),
-                               "node"), "tree")
-        leaves = leaves.union(members.where(F.col("size") <= NODE_ROWS))
-    leaves = leaves.union(members.where(F.col("size") > NODE_ROWS))
+        # each member of a large node joins a child for each of the tokens that belong to the node's place in its tree
+        width *= CHILDREN
+        places = [F.col("place") * CHILDREN + i for i in range(CHILDREN)]
+        tokens = [F.substring("sketch", (place % (TOKENS - used) + used) * 4 + 1, 4) for place in places]
+        children = F.array(*[F.struct(place.alias("place"), F.xxhash64("node", place, token).alias("node"))
+                             for place, token in zip(places, tokens)])
+        members = saved(_sized(large.join(classes.select("rep", "sketch"), "rep").select("rep", F.inline(children)), "node"), "tree")
+        leaves = leaves.union(members.where(F.col("size") <= NODE_ROWS).select(leaves.columns))
+        used += width
+    leaves = leaves.union(members.where(F.col("size") > NODE_ROWS).select(leaves.columns)).drop("place")
     tasks = block_pairs(leaves.withColumn("row_hash", F.xxhash64("rep")), "node", "size", NODE_ROWS)
     return (clustered(tasks.join(classes.select("rep", "sketch"), "rep"), "node", "pair")
             .mapInArrow(_alike, "a long, b long"))

@@ -62,6 +62,18 @@ def test_large_nodes_branch_and_split_without_losing_links(spark, monkeypatch):
     assert result(spark, rows, 85) == expected(rows, 85)
 
 
+def test_separate_pairs_with_a_common_passage_meet_though_all_nodes_branch(spark, monkeypatch):
+    monkeypatch.setattr(near, "NODE_ROWS", 1)
+    rows = []
+    for i in range(0, 2000, 2):
+        own = [f"w{i}-{k}" for k in range(100)]
+        for j, end in enumerate((own[88:], [f"x{i}-{k}" for k in range(12)])):
+            rows.append((i + j, " ".join([f"common{k}" for k in range(12)] + own[:88] + end)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    apart = [r.doc_id for r in near.near_duplicates(docs, 80).collect() if r.component_id != r.doc_id // 2 * 2]
+    assert apart == []
+
+
 def test_given_documents_equal_comparing_all_pairs(spark):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "documents.parquet"))
     rows = [tuple(r) for r in docs.select("doc_id", "text").collect()]
