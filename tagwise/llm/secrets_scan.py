@@ -1,7 +1,7 @@
 """Secrets in source code, configuration and prose, by patterns and by assignment.
 
-Fixed patterns find well-known forms anywhere in a text.  Beyond them, lines
-are read as assignments: names and literals are paired, names that are set to
+Fixed patterns find well-known forms anywhere in a text.  Beyond them, texts
+are read as assignments, also with a declared type or a value on the next line: names and literals are paired, names that are set to
 another name take over its literal, and a literal is reported if the name it
 ends up under is a sensitive one and the literal looks like a real value.
 """
@@ -28,10 +28,20 @@ _ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
-#: A name, an assignment sign, and a quoted literal, another name or a bare value.
-_PAIR = re.compile(r"""(?<![\w.$-])(?P<name>[A-Za-z_][\w.$-]*+)["'\]]*\ *(?::=|=>|=(?!=)|:(?![:/]))\ *
-                       (?:"(?P<double>[^"\n]*)"|'(?P<single>[^'\n]*)'|(?P<bare>[^\s"',;(){}\[\]]++)(?!\())""",
-                   re.VERBOSE | re.ASCII)
+#: A name, perhaps its type, an assignment sign, and a quoted literal, another name or a bare value.
+#: Values may stand on a following line, quoted ones if they are not a key there, others if they are alone on it.
+_PAIR = re.compile(r"""(?<![\w.$-])(?P<name>[A-Za-z_][\w.$-]*+)["'\]]*+[?!]?[ \t]*+
+                       (?: :[ \t]*+(?P<type>["']?[&*]*+(?:'\w++[ \t]++)?[A-Za-z_][\w.]*+(?:\[[^\]\n=]{0,200}+\]++|<[^>\n=]{0,200}+>++)?
+                              (?:[ \t]*+\|[ \t]*+[\w.]++|\[\]|\?)*+["']?)(?=[ \t]++=\s|=["'])[ \t]*+
+                         | (?P<plain>string|\[\]byte)[ \t]*+(?==) )?
+                       (?: :=|=>|=(?!=)|:(?![:/]) )[ \t]*+
+                       (?: (?:\([ \t]*+)?+\\?+(?P<below>\r?\n\s*+)?+(?:[rbufRBUFL@$]{1,2}(?=["']))?
+                           (?: \"{3}(?P<long_double>[^"]*+(?:"(?!"")[^"]*+)*+)\"{3} | '{3}(?P<long_single>[^']*+(?:'(?!'')[^']*+)*+)'{3}
+                             | "(?P<double>[^"\n]*+)" | '(?P<single>[^'\n]*+)' )
+                           (?(below)(?![ \t]*+(?::|=(?!=))))
+                         | (?:[|>][+-]?)?+[ \t]*+\r?\n[ \t]++(?P<under>[^\s"',;(){}\[\]:=]++=*+)(?=[;,]?[ \t]*+(?:\r?\n|\Z))
+                         | (?P<bare>[^\s"',;(){}\[\]]++)(?!\() )""", re.VERBOSE | re.ASCII)
+_VALUES = ("long_double", "long_single", "double", "single", "under", "bare")
 _REFERENCE = re.compile(r"\$?\{?([A-Za-z_][\w.]*)\}?", re.ASCII)
 _NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
 
@@ -56,27 +66,32 @@ def _is_secret(literal: str) -> bool:
     return len(literal) >= 6 and bits >= LEAST_BITS and not _PLACEHOLDER.search(literal)
 
 
-def _assigned(text: str) -> Iterator[tuple[int, int]]:
-    """Character ranges of the literals that reach a sensitive name."""
+def _assigned(text: str) -> tuple[set[tuple[int, int]], set[int]]:
+    """Character ranges of the literals that reach a sensitive name, and where types of names begin."""
     known: dict[str, tuple[str, int, int]] = {}
-    position = 0
-    for line in text.split("\n"):
-        if "=" in line or ":" in line:
-            for match in _PAIR.finditer(line):
-                group = match.lastgroup
-                value = (match[group], position + match.start(group), position + match.end(group))
-                reference = _REFERENCE.fullmatch(value[0]) if group == "bare" else None
-                if reference:
-                    value = known.get(reference[1], value if not reference[1].isalpha() else None)
-                if value:
-                    known[match["name"]] = value
-                    if _is_sensitive(match["name"]) and _is_secret(value[0]):
-                        yield value[1:]
-        position += len(line) + 1
+    found, types = set(), set()
+    for match in _PAIR.finditer(text):
+        group = next(name for name in _VALUES if match[name] is not None)
+        literal = match[group].strip() if group.startswith("long") else match[group]
+        start = match.start(group) + match[group].find(literal)
+        value = (literal, start, start + len(literal))
+        reference = _REFERENCE.fullmatch(literal) if group in ("bare", "under") else None
+        if reference:
+            value = known.get(reference[1], value if not reference[1].isalpha() else None)
+        if match["type"] and not re.search("[0-9]", match["type"]):  # else it may be a value
+            types.add(match.start("type") + (match["type"][0] in "\"'"))
+        if value:
+            known[match["name"]] = value
+            if (_is_sensitive(match["name"]) or _is_sensitive(match["type"] or "")) and _is_secret(value[0]):
+                found.add(value[1:])
+    return found, types
 
 
 def spans_of(text: str) -> list[dict]:
-    """All spans of a text in order: kind, range, and where the secret value itself begins."""
+    """All spans of a text in order: kind, range, and where the secret value itself begins.
+
+    Where a keyword is only followed by its type, the value is empty and begins at the end.
+    """
     found = []
     lower = text.lower()
     if any(word in lower for word in _KEYWORDS):
@@ -85,8 +100,10 @@ def spans_of(text: str) -> list[dict]:
         found += [("access", m.start(), m.end(), m.start()) for m in _ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [("hex", m.start(), m.end(), m.start()) for m in _HEX.finditer(text)]
     if "=" in text or ":" in text:
+        literals, types = _assigned(text)
+        found = [(kind, a, b, b if kind == "assign" and value in types else value) for kind, a, b, value in found]
         covered = [(value, end) for kind, _, end, value in found if kind == "assign"]
-        found += [("literal", a, b, a) for a, b in sorted(set(_assigned(text)))
+        found += [("literal", a, b, a) for a, b in sorted(literals)
                   if not any(x <= a and b <= y for x, y in covered)]
     found.sort(key=lambda s: (s[1], KINDS.index(s[0])))
     return [dict(zip(("kind", "start", "end", "value"), s)) for s in found]
@@ -121,19 +138,20 @@ def secrets_report(docs: DataFrame) -> DataFrame:
         F.sha2(listed(of(*KINDS[:3])), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
 
 
+def masked(text: str, mark: str) -> str:
+    """``text`` with every secret value replaced by ``mark``."""
+    kept, position = [], 0
+    for span in sorted((s for s in spans_of(text) if s["value"] < s["end"]), key=lambda s: s["value"]):
+        if span["value"] >= position:
+            kept += [text[position:span["value"]], mark]
+        position = max(position, span["end"])
+    return "".join([*kept, text[position:]])
+
+
 def redact_secrets(docs: DataFrame, mark: str = "[REDACTED]") -> DataFrame:
     """``docs`` with every secret value replaced by ``mark``; ``n_chars``, if there, follows the text."""
     def clean(texts: pd.Series) -> pd.Series:
-        def one(text):
-            if text is None:
-                return None
-            kept, position = [], 0
-            for span in sorted(spans_of(text), key=lambda s: s["value"]):
-                if span["value"] >= position:
-                    kept += [text[position:span["value"]], mark]
-                position = max(position, span["end"])
-            return "".join([*kept, text[position:]])
-        return texts.map(one, na_action=None)
+        return texts.map(lambda text: None if text is None else masked(text, mark), na_action=None)
     out = docs.withColumn("text", F.pandas_udf(clean, "string")("text"))
     return out.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)) \
         if "n_chars" in docs.columns else out
