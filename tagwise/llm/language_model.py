@@ -376,7 +376,7 @@ def score_texts(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     frequent, counts = top.column("word").to_numpy().view(np.uint64), top.column("n").to_numpy()
     order = np.argsort(frequent)
     frequent, counts = frequent[order], counts[order]
-    end_count = int(counts[frequent == _TEXT_END[0]].sum())
+    end_count = words.where(F.col("word") == int(_TEXT_END.view(np.int64)[0])).agg(F.sum("n")).first()[0] or 0
 
     kind = _classes(_summed(learned.select("ids").mapInArrow(_tally(1 << 16), "key long, n long"), 1 << 16))
 

@@ -156,3 +156,10 @@ def test_attention_gradients_equal_differences_of_the_loss():
             ends.append(loss())
         model.weights[name] = old
         assert abs((ends[0] - ends[1]) / 2e-3 / np.abs(gradient).sum() - 1) < 0.03, name
+
+
+def test_text_ends_count_though_other_words_are_more_frequent(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "FREQUENT", 1)
+    row = language_model.score_texts(spark.createDataFrame([(1, "a a a b b", True)], "doc_id long, text string, train boolean")).first()
+    assert (row.n_tokens, row.n_known) == (6, 6)
+    assert abs(row.base_score - sum(math.log10((n + 0.5) / 8) for n in (3, 3, 3, 2, 2, 1))) < 1e-6
