@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagwise.llm.tables import read_table, saved
+from tagwise.llm.words import LOWER, LOWER_VALUES, hash_runs, mix, runs, texts_of
 
 #: A share of 1 in the integer scale of all shares.
 WHOLE = 1_000_000_000
@@ -26,19 +27,49 @@ LEAST_DOCUMENTS, MOST_TERMS = 3, 200
 #: Terms in a range, on average.
 RANGE_TERMS = 1024
 
-#: Runs of ASCII letters and of all characters beyond ASCII.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+#: Bytes of terms: ASCII letters and all characters beyond ASCII.
+TERM_BYTES = np.zeros(256, bool)
+TERM_BYTES[65:91] = TERM_BYTES[97:123] = TERM_BYTES[128:] = True
+#: Bytes of text whose terms are counted at a time.
+COUNTED_BYTES = 1 << 22
+
+
+def _strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The lower-cased runs of bytes from ``starts`` to ``ends``."""
+    offsets = np.concatenate([[0], np.cumsum(ends - starts)])
+    places = np.repeat(starts - offsets[:-1], ends - starts) + np.arange(offsets[-1])
+    return pa.Array.from_buffers(pa.large_string(), len(starts), [
+        None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(LOWER[data[places]])]).cast(pa.string())
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Occurrences and documents of every term in every source, for a few megabytes of text at a time."""
+    for rows, data, offsets in texts_of(batches, most=COUNTED_BYTES):
+        langs, sources = (rows.column(c).dictionary_encode().indices.to_numpy().astype(np.uint64) for c in ("lang", "source"))
+        starts, ends = runs(TERM_BYTES[data], offsets)
+        document = np.searchsorted(offsets, starts, "right") - 1
+        # A term of a source is known by one hash, so that a single stable sort brings its occurrences together.
+        group = mix(langs * np.uint64(len(rows) + 1) + sources + np.uint64(1))
+        key = mix(hash_runs(LOWER_VALUES[data], starts, ends) + group[document])
+        order = np.argsort(key, kind="stable")
+        key, document = key[order], document[order]
+        new = np.ones(len(key), bool)
+        new[1:] = key[1:] != key[:-1]
+        first = np.flatnonzero(new)
+        new[1:] |= document[1:] != document[:-1]
+        held = np.concatenate([[0], np.cumsum(new)])
+        bounds = np.append(first, len(key))
+        of = pa.array(document[first])
+        yield pa.record_batch([rows.column("lang").take(of), rows.column("source").take(of),
+                               _strings(data, starts[order[first]], ends[order[first]]),
+                               pa.array(np.diff(bounds)), pa.array(np.diff(held[bounds]))],
+                              names=["lang", "source", "term", "n", "docs"])
 
 
 def _term_counts(docs: DataFrame) -> DataFrame:
-    """Occurrences ``n`` of every term in every source, and the documents that hold it."""
-    terms = F.regexp_extract_all(F.translate("text", UPPER, LOWER), F.lit(TERM), F.lit(0))
-    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
-    seen = F.concat(F.transform("terms", lambda t: F.struct(t.alias("term"), one.alias("n"), none.alias("docs"))),
-                    F.transform(F.array_distinct("terms"), lambda t: F.struct(t.alias("term"), none.alias("n"), one.alias("docs"))))
-    return (docs.withColumn("terms", terms).select("lang", "source", F.explode(seen).alias("seen"))
-            .groupBy("lang", "source", "seen.term").agg(F.sum("seen.n").alias("n"), F.sum("seen.docs").alias("docs")))
+    """Occurrences ``n`` of every term in every source, and the documents ``docs`` that hold it."""
+    counted = docs.mapInArrow(_counted, "lang string, source string, term string, n long, docs long")
+    return counted.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
 
 
 def _share(count: str, total: str, terms: str) -> Column:
