@@ -9,9 +9,10 @@ Two load policies are offered:
   kept once, failing rows go to a quarantine table with their reasons, and
   references are judged against the parents' *clean* rows, parents first.
 
-Both write into a fresh run folder and mark it complete with a ``_COMMITTED``
-file only after every table is written, so a stopped run leaves no folder
-that readers would take for a finished load.
+``load_csv_exports`` reads a folder of CSV exports under the second policy.
+It and ``load_tables`` publish all tables in one step when the last one is
+written (see :mod:`tagwise.sources.snapshots`), so readers see the tables of
+one load or of the other, also when a load stops halfway.
 """
 
 from __future__ import annotations
@@ -20,11 +21,15 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tagwise.functions.scalars import key_text
 from tagwise.operators import constraints as C
-from tagwise.session import new_run_folder
-from tagwise.sources.tables import LOAD_LEVELS, RAW_TABLES, SPECS, read_tables, table_path
+from tagwise.session import new_run_folder, side_by_side
+from tagwise.sources import catalog
+from tagwise.sources.csv import scan_csv_texts
+from tagwise.sources.snapshots import new_snapshot, publish
+from tagwise.sources.tables import LOAD_LEVELS, RAW_TABLES, SITE_TABLES, SPECS, read_tables, site_schema, table_path
 
 LOAD_TABLES = RAW_TABLES[:8] + ["email_question"] + RAW_TABLES[8:]
 
@@ -57,14 +62,8 @@ def row_status(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return out
 
 
-def commit_tables(spark: SparkSession, frames: dict[str, DataFrame], run_dir: str) -> None:
-    for name, df in frames.items():
-        df.write.mode("overwrite").parquet(table_path(run_dir, name))
-    spark.createDataFrame([("ok",)], "status string").write.mode("overwrite").text(f"{run_dir}/_COMMITTED")
-
-
-def load_tables(spark: SparkSession, tables: dict[str, DataFrame], run_dir: str) -> DataFrame:
-    """Validate everything; write all tables into ``run_dir`` only if no row fails.
+def load_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> DataFrame:
+    """Validate everything; write all tables and publish them under ``root`` only if no row fails.
 
     Returns (table_name, rows_read, rows_failing, written), one row per table.
     """
@@ -74,7 +73,9 @@ def load_tables(spark: SparkSession, tables: dict[str, DataFrame], run_dir: str)
               for name, df in status.items()}
     ok = all(c[1] == 0 for c in counts.values())
     if ok:
-        commit_tables(spark, {n: full[n] for n in LOAD_TABLES}, run_dir)
+        snapshot = new_snapshot(root)
+        side_by_side(lambda name: full[name].write.parquet(snapshot.path(name)), LOAD_TABLES)
+        publish(spark, snapshot)
     rows = [(n, int(c[0]), int(c[1]), ok) for n, c in counts.items()]
     return spark.createDataFrame(rows, "table_name string, rows_read bigint, rows_failing bigint, "
                                        "written boolean")
@@ -94,34 +95,85 @@ def judge_table(name: str, df: DataFrame, clean_parents: dict[str, DataFrame]) -
     return marked.withColumn("_reasons", reasons)
 
 
-def quarantine_bad_rows(spark: SparkSession, tables: dict[str, DataFrame], run_dir: str) -> DataFrame:
-    """Write clean rows and quarantined (table_name, row_key, reason) rows under ``run_dir``.
+def settle_rows(spark: SparkSession, distinct: dict[str, DataFrame], path_of, aside_path_of, count=None) -> None:
+    """Write the valid rows of every table to ``path_of(name)``, keys and reasons of the others to ``aside_path_of(name)``.
 
-    Tables are judged level by level, parents first.  Each level's clean
-    tables are written and read back before the next level joins them, so
-    no parent is recomputed for each child and lineage stays short.
+    Tables are judged level by level, parents first, the tables of a level
+    side by side.  Each level's clean tables are written and read back before
+    the next level joins them, so no parent is recomputed for each child and
+    lineage stays short.  ``count(name, judged)`` is called with the judged
+    rows of each table while they are cached.
     """
-    distinct = {n: df.distinct() for n, df in tables.items()}
-    distinct["email_question"] = email_bridge(distinct["email"]).distinct()
     clean: dict[str, DataFrame] = {}
+
+    def settle(name: str) -> None:
+        df = distinct[name]
+        columns = [c for c in df.columns if not c.startswith("_")]
+        judged = judge_table(name, df, clean).cache()
+        judged.where(F.size("_reasons") == 0).select(*columns).write.parquet(path_of(name))
+        key = key_text(*[F.col(k) for k in SPECS[name].key])
+        (judged.where(F.size("_reasons") > 0)
+         .select(F.lit(name).alias("table_name"), key.alias("row_key"), F.explode("_reasons").alias("reason")).distinct()
+         .write.parquet(aside_path_of(name)))
+        if count is not None:
+            count(name, judged)
+        judged.unpersist()
+
     for level in LOAD_LEVELS:
-        for name in level:
-            df = distinct[name]
-            judged = judge_table(name, df, clean).cache()
-            judged.where(F.size("_reasons") == 0).select(*df.columns) \
-                .write.mode("overwrite").parquet(table_path(run_dir, name))
-            key = [F.col(k) for k in SPECS[name].key]
-            (judged.where(F.size("_reasons") > 0)
-             .select(F.lit(name).alias("table_name"), key_text(*key).alias("row_key"),
-                     F.explode("_reasons").alias("reason")).distinct()
-             .write.mode("overwrite").parquet(f"{run_dir}/_quarantine/table={name}"))
-            judged.unpersist()
-        for name in level:
-            clean[name] = spark.read.parquet(table_path(run_dir, name))
-    spark.createDataFrame([("ok",)], "status string").write.mode("overwrite").text(f"{run_dir}/_COMMITTED")
+        present = [name for name in level if name in distinct]
+        side_by_side(settle, present)
+        clean |= {name: spark.read.parquet(path_of(name)) for name in present}
+
+
+def quarantine_bad_rows(spark: SparkSession, tables: dict[str, DataFrame], run_dir: str) -> DataFrame:
+    """Write clean rows and quarantined (table_name, row_key, reason) rows into the new folder ``run_dir``."""
+    distinct = {n: df.distinct() for n, df in tables.items()}
+    distinct["email_question"] = email_bridge(distinct["email"]).distinct()
+    settle_rows(spark, distinct, lambda name: table_path(run_dir, name), lambda name: f"{run_dir}/_quarantine/table={name}")
     return spark.read.parquet(f"{run_dir}/_quarantine").select("table_name", "row_key", "reason")
 
 
+def load_csv_exports(spark: SparkSession, csv_dir: str, namespace: str, root: str, multi_line: bool = True) -> DataFrame:
+    """Load ``<table>.csv`` of every site table from ``csv_dir`` into typed tables, and publish them under ``root``.
+
+    Creates and selects ``namespace``, whose tables show the current version.  Rows
+    that are not well formed (a wrong number of fields, or a value not of
+    its type) or break a rule are set aside with their reasons
+    under ``set_aside``.  A rerun replaces the tables by a new version.  ``multi_line`` is needed
+    if fields hold line breaks; without it, large files are read in parallel.
+
+    Returns one row per table: ``rows_read``, ``repeats`` (further exact copies of a row),
+    ``rows_set_aside``, ``rows_loaded`` and ``characters`` (of all strings loaded).
+    """
+    snapshot = new_snapshot(root)
+    catalog.use_namespace(spark, namespace)
+    catalog.declare_site_tables(spark, namespace, root)
+    distinct, malformed = {}, {}
+    for name in SITE_TABLES:
+        rows = scan_csv_texts(spark, f"{csv_dir.rstrip('/')}/{name}.csv", site_schema(name), multi_line)
+        rows = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
+        distinct[name] = rows.where("_malformed is null").drop("_malformed")
+        malformed[name] = rows.where("_malformed is not null").select(
+            F.lit(name).alias("table_name"), F.col("_malformed").alias("row_key"), F.lit("malformed").alias("reason"), "_copies")
+    counts = []
+
+    def count(name: str, judged: DataFrame) -> None:
+        valid = F.size("_reasons") == 0
+        texts = [F.coalesce(F.char_length(f.name), F.lit(0)) for f in site_schema(name) if f.dataType == T.StringType()]
+        good = judged.agg(F.sum("_copies"), F.count(F.lit(1)), F.count_if(valid),
+                          F.sum(F.when(valid, reduce(lambda a, b: a + b, texts, F.lit(0)).cast("long")))).first()
+        malformed[name].write.parquet(snapshot.path("set_aside") + f"/kind=malformed/table={name}")
+        bad = spark.read.parquet(snapshot.path("set_aside") + f"/kind=malformed/table={name}").agg(
+            F.sum("_copies"), F.count(F.lit(1))).first()
+        read, kept = (good[0] or 0) + (bad[0] or 0), good[1] + bad[1]
+        counts.append((name, read, read - kept, kept - good[2], good[2], good[3] or 0))
+
+    settle_rows(spark, distinct, snapshot.path, lambda name: snapshot.path("set_aside") + f"/kind=rule/table={name}", count)
+    publish(spark, snapshot)
+    return spark.createDataFrame(counts, "table_name string, rows_read bigint, repeats bigint, rows_set_aside bigint, "
+                                         "rows_loaded bigint, characters bigint")
+
+
 # ---------------------------------------------------------------- jobs on a tables folder
 
 CHECK_TABLES = RAW_TABLES + ["pro_list"]

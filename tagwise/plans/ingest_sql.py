@@ -5,7 +5,7 @@ table, column or reference, and joined with UNION ALL.
 """
 
 from tagwise.operators.constraints import INT32_COLUMNS
-from tagwise.sources.tables import LOAD_LEVELS, RAW_TABLES, SPECS
+from tagwise.sources.tables import LOAD_LEVELS, RAW_TABLES, SITE_TABLES, SPECS, site_schema
 
 _CHECK_TABLES = RAW_TABLES + ["pro_list"]
 _LOAD_TABLES = RAW_TABLES[:8] + ["email_question"] + RAW_TABLES[8:]
@@ -108,12 +108,11 @@ LOAD_TABLES_SQL = (
     "(SELECT sum(rows_failing) FROM status) = 0 AS written FROM status")
 
 
-def _quarantine_ctes() -> tuple[str, list[str]]:
+def _quarantine_ctes(tables: list[str], source) -> tuple[str, list[str]]:
     ctes, fails = [], []
     for level in LOAD_LEVELS:
-        for t in level:
-            src = ("(SELECT DISTINCT id AS email_id, unnest(question_ids) AS question_id "
-                   "FROM (SELECT DISTINCT * FROM email))" if t == "email_question" else t)
+        for t in [t for t in level if t in tables]:
+            src = source(t)
             keys = [_q(k) for k in SPECS[t].key]
             key_list = ", ".join(keys)
             ctes.append(f"d_{t} AS (SELECT DISTINCT * FROM {src})")
@@ -124,7 +123,7 @@ def _quarantine_ctes() -> tuple[str, list[str]]:
                 f"{keys[0]} IN (SELECT {keys[0]} FROM dup_{t})"
             orphan = " OR ".join(
                 f"({_q(c)} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM clean_{p} par WHERE par.{_q(pc)} = x.{_q(c)}))"
-                for c, p, pc in _refs(t, _LOAD_TABLES)) or "FALSE"
+                for c, p, pc in _refs(t, tables)) or "FALSE"
             ctes.append(f"r_{t} AS (SELECT *, ({_null_cond(t)}) AS _null, ({_long_cond(t)}) AS _long, "
                         f"coalesce({dup}, FALSE) AS _dup, ({orphan}) AS _orphan FROM d_{t} x)")
             ctes.append(f"clean_{t} AS (SELECT * FROM r_{t} WHERE NOT (_null OR _long OR _dup OR _orphan))")
@@ -135,5 +134,35 @@ def _quarantine_ctes() -> tuple[str, list[str]]:
     return ",\n".join(ctes), fails
 
 
-_QCTES, _QFAILS = _quarantine_ctes()
+def _quarantine_source(t: str) -> str:
+    return ("(SELECT DISTINCT id AS email_id, unnest(question_ids) AS question_id "
+            "FROM (SELECT DISTINCT * FROM email))" if t == "email_question" else t)
+
+
+_QCTES, _QFAILS = _quarantine_ctes(_LOAD_TABLES, _quarantine_source)
 QUARANTINE_BAD_ROWS_SQL = f"WITH {_QCTES}\nSELECT DISTINCT * FROM (\n" + "\nUNION ALL\n".join(_QFAILS) + ")"
+
+
+def _export_source(t: str) -> str:
+    """The lines of a table's CSV export, with empty and None fields as NULL."""
+    if t == "comment":
+        columns = ", ".join(f"CAST(NULL AS {kind}) AS {_q(c)}" for c, kind in (
+            ("question_id", "VARCHAR"), ("comment_order", "INTEGER"), ("comment_date", "TIMESTAMP"), ("body", "INTEGER")))
+        return f"(SELECT {columns} WHERE FALSE)"
+    columns = ", ".join(f"nullif(nullif({_q(f.name)}, ''), 'None') AS {_q(f.name)}" if f.dataType.typeName() == "string"
+                        else _q(f.name) for f in site_schema(t))
+    source = "(SELECT id AS email_id, unnest(question_ids) AS question_id FROM email)" if t == "email_question" else t
+    return f"(SELECT {columns} FROM {source})"
+
+
+def _export_counts(t: str) -> str:
+    texts = [f"coalesce(length({_q(f.name)}), 0)" for f in site_schema(t) if f.dataType.typeName() == "string"]
+    return (f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {_export_source(t)}) AS rows_read, "
+            f"(SELECT count(*) FROM {_export_source(t)}) - (SELECT count(*) FROM d_{t}) AS repeats, "
+            f"(SELECT count(*) FROM d_{t}) - (SELECT count(*) FROM clean_{t}) AS rows_set_aside, "
+            f"(SELECT count(*) FROM clean_{t}) AS rows_loaded, "
+            f"CAST((SELECT coalesce(sum({' + '.join(texts) or '0'}), 0) FROM clean_{t}) AS BIGINT) AS characters")
+
+
+LOAD_CSV_EXPORTS_SQL = (f"WITH {_quarantine_ctes(SITE_TABLES, _export_source)[0]}\n"
+                        + "\nUNION ALL\n".join(map(_export_counts, SITE_TABLES)))

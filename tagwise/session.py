@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -62,3 +63,13 @@ def checkpoint(df, eager: bool = True):
     spark = df.sparkSession
     shared_root(spark)
     return df.checkpoint(eager=eager)
+
+
+def side_by_side(fn, items, workers: int = 4) -> list:
+    """Apply ``fn`` to every item from a few threads of the Spark driver; results keep item order.
+
+    Each call submits its own Spark jobs, and Spark runs jobs from different
+    threads at once, so small jobs overlap instead of queueing.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
+        return list(pool.map(fn, items))

@@ -1,7 +1,7 @@
-"""Catalog registration: name a tables folder's tables in a namespace.
+"""Namespaces of the catalog, and the site's tables in them.
 
-Registration is idempotent (``IF NOT EXISTS``) and external: the catalog
-points at the Parquet folders and never owns or deletes the data.
+Registration is idempotent and external: the catalog points at the Parquet
+folders and never owns or deletes the data.
 """
 
 from __future__ import annotations
@@ -12,19 +12,68 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagwise.sources.tables import RAW_TABLES, table_path
+from tagwise.sources.snapshots import CURRENT_VERSION, current_snapshot, new_snapshot, publish, published_folder
+from tagwise.sources.tables import RAW_TABLES, SITE_TABLES, site_schema, table_path
 
 
 def ensure_namespace(spark: SparkSession, name: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`")
 
 
+def use_namespace(spark: SparkSession, name: str) -> None:
+    """Create the namespace if it is absent, and select it."""
+    ensure_namespace(spark, name)
+    spark.catalog.setCurrentDatabase(name)
+
+
+def reset_namespace(spark: SparkSession, name: str) -> None:
+    """Select the namespace with no tables in it.
+
+    Views and external tables are taken out of the catalog; their files stay.  A
+    namespace that holds managed tables is refused, as dropping these would delete data.
+    """
+    use_namespace(spark, name)
+    tables = spark.catalog.listTables(name)
+    managed = [t.name for t in tables if t.tableType == "MANAGED"]
+    if managed:
+        raise ValueError(f"namespace {name} owns the data of {', '.join(sorted(managed))}")
+    for table in tables:
+        if not table.isTemporary:
+            kind = "VIEW" if table.tableType == "VIEW" else "TABLE"
+            spark.sql(f"DROP {kind} {quoted(name)}.{quoted(table.name)}")
+
+
+def quoted(name: str) -> str:
+    """``name`` as an identifier in SQL."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def declare_site_tables(spark: SparkSession, namespace: str, root: str) -> list[str]:
+    """Declare the thirteen site tables in ``namespace``, with their types, over the current version under ``root``.
+
+    Before the first load, a version of empty tables is published.  The tables find the version
+    published last on every query, so they need no change after a load.  Returns their names.
+    """
+    if current_snapshot(spark, root) is None:
+        empty = new_snapshot(root)
+        for name in SITE_TABLES:
+            spark.createDataFrame([], site_schema(name)).write.parquet(empty.path(name))
+        publish(spark, empty)
+    folder = root.rstrip("/")
+    for name in SITE_TABLES:
+        columns = ", ".join(quoted(column) for column in site_schema(name).names)
+        spark.sql(f"CREATE OR REPLACE VIEW {quoted(namespace)}.{quoted(name)} AS SELECT {columns} "
+                  f"FROM parquet.{quoted(f'{folder}/{name}')} "
+                  f"WHERE version = (SELECT {CURRENT_VERSION} FROM text.{quoted(published_folder(root))})")
+    return SITE_TABLES
+
+
 def register_tables(spark: SparkSession, namespace: str, tables_dir: str,
                     names: list[str] = RAW_TABLES) -> list[str]:
     """Register every table of ``tables_dir`` as ``namespace.table``; returns the names."""
     ensure_namespace(spark, namespace)
     for name in names:
-        location = table_path(tables_dir, name).replace("'", "\\\\'")
+        location = table_path(tables_dir, name).replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(f"CREATE TABLE IF NOT EXISTS `{namespace}`.`{name}` USING parquet LOCATION '{location}'")
     return [f"{namespace}.{n}" for n in names]
 

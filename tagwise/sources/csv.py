@@ -9,6 +9,8 @@ unit of parallelism, and exports should be written as many files.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -57,6 +59,28 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType,
     return raw.select(*cols, bad.alias("malformed"))
 
 
+def scan_csv_texts(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True,
+                   null_tokens: tuple[str, ...] = ("None",)) -> DataFrame:
+    """Read CSV as text and convert every field to its type in ``schema``, binding fields by position.
+
+    Adds ``_malformed``: NULL for a good line, else its fields, as text, if their number is
+    wrong or a value does not fit its type; the other columns are then
+    NULL.  Empty fields and ``null_tokens`` are NULL.  Fields may hold line breaks if ``multi_line`` is
+    set, which reads each file in one task; without it, files are split.
+    """
+    texts = T.StructType([T.StructField(f"_{i}", T.StringType()) for i in range(len(schema))]
+                         + [T.StructField(CORRUPT, T.StringType())])
+    raw = csv_options(spark.read.schema(texts)).option("mode", "PERMISSIVE").option("multiLine", multi_line) \
+        .option("columnNameOfCorruptRecord", CORRUPT).option("columnPruning", False).csv(path)
+    fields = [F.when((F.col(f"_{i}") != "") & ~F.col(f"_{i}").isin(*null_tokens), F.col(f"_{i}")) for i in range(len(schema))]
+    values = [text.try_cast(f.dataType) for text, f in zip(fields, schema)]
+    misfits = [text.isNotNull() & value.isNull() for text, value in zip(fields, values)]
+    line = F.coalesce(CORRUPT, F.when(reduce(lambda a, b: a | b, misfits),
+                                      F.concat_ws(",", *[F.coalesce(text, F.lit("")) for text in fields])))
+    return raw.select(*[F.when(line.isNull(), value).alias(f.name) for value, f in zip(values, schema)],
+                      line.alias("_malformed"))
+
+
 def numbered_lines(spark: SparkSession, path: str, skip: str | None = None) -> DataFrame:
     """(line_no, line) for the physical lines of the files under ``path``, in file order.
 

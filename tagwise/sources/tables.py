@@ -80,6 +80,9 @@ SPECS: dict[str, TableSpec] = {
         "email_question", _s(("email_id", L), ("question_id", S)),
         key=("email_id", "question_id"),
         references={"email_id": ("email", "id"), "question_id": ("question", "id")}),
+    "comment": TableSpec(
+        "comment", _s(("question_id", S), ("comment_order", I), ("comment_date", TS), ("body", I)),
+        key=("question_id", "comment_order"), references={"question_id": ("question", "id")}),
     "tag_question": TableSpec(
         "tag_question", _s(("tag_id", L), ("question_id", S)), key=("tag_id", "question_id"),
         references={"tag_id": ("tag", "id"), "question_id": ("question", "id")}),
@@ -96,12 +99,20 @@ SPECS: dict[str, TableSpec] = {
 RAW_TABLES = ["mentor", "mentee", "tag", "question", "answer", "mentoring_group",
               "group_membership", "email", "tag_question", "tag_mentee", "tag_mentor"]
 
+#: The thirteen tables that the site's database holds, each exported as one CSV file.
+SITE_TABLES = RAW_TABLES + ["email_question", "comment"]
+
 #: Load order: parents before children, so references can be judged in turn.
 LOAD_LEVELS = [["mentor", "mentee", "tag"], ["question"],
-               ["answer", "mentoring_group", "email"],
+               ["answer", "mentoring_group", "email", "comment"],
                ["group_membership", "email_question", "tag_question", "tag_mentee", "tag_mentor"]]
 
 
+def site_schema(name: str) -> T.StructType:
+    """The declared columns of one of the site's tables; the questions of an email have a table of their own."""
+    return T.StructType([f for f in SPECS[name].schema.fields if not isinstance(f.dataType, T.ArrayType)])
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 

@@ -1,7 +1,13 @@
+import os
+
 import pytest
 
 from site_helpers import assert_same_rows, duck, tables_dir
 from tagwise.plans import ingest, ingest_sql
+from tagwise.session import new_run_folder
+from tagwise.sources import snapshots
+from tagwise.sources.csv import write_csv_export
+from tagwise.sources.tables import SITE_TABLES, site_schema
 
 CASES = [
     ("check_not_null", ingest.run_check_not_null, ingest_sql.CHECK_NOT_NULL_SQL),
@@ -18,3 +24,63 @@ CASES = [
 def test_matches_sql(spark, folder, name, job, sql):
     d = tables_dir(folder)
     assert_same_rows(job(spark, d), duck(d), sql)
+
+
+def exports(spark, mentors, mentees):
+    """A folder of made-up CSV exports: raw lines of mentors, rows of mentees, and no rows in the other tables."""
+    folder = new_run_folder(spark, "exports")
+    for name in SITE_TABLES:
+        rows = mentees if name == "mentee" else []
+        if name == "mentor":
+            os.makedirs(f"{folder}/mentor.csv".removeprefix("file:"))
+            with open(f"{folder}/mentor.csv/part.csv".removeprefix("file:"), "w", encoding="utf-8") as out:
+                out.write("\n".join(["id,district,field,introduction,joined_date", *mentors]) + "\n")
+        else:
+            write_csv_export(spark.createDataFrame(rows, site_schema(name)), f"{folder}/{name}.csv")
+    return folder
+
+
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_malformed_lines_are_set_aside(spark, multi_line):
+    mentors = ['m1,None, x ,"says ""hi"", twice",2019-01-02 03:04:05', "m2,,,,2019-01-02 03:04:05", "m2,,,,2019-01-02 03:04:05",
+               "m3,,,,yesterday", "m4,,", "m5,a,b,c,2019-01-02 03:04:05,more", ",,,,2019-01-02 03:04:05"]
+    root = new_run_folder(spark, "site")
+    found = {r[0]: tuple(r)[1:] for r in ingest.load_csv_exports(
+        spark, exports(spark, mentors, []), "from_csv", root, multi_line).collect()}
+    assert found["mentor"] == (7, 1, 4, 2, len("m1") + len(" x ") + len('says "hi", twice') + len("m2"))
+    assert {r.id: r.field for r in spark.table("from_csv.mentor").collect()} == {"m1": " x ", "m2": None}
+    aside = snapshots.current_snapshot(spark, root).read(spark, "set_aside").where("table_name = 'mentor'")
+    assert sorted(r.reason for r in aside.collect()) == ["malformed"] * 3 + ["null_required"]
+
+
+def test_a_load_that_stops_leaves_the_tables_before_it(spark, monkeypatch):
+    root, mentor = new_run_folder(spark, "site"), ["m1,,,,2019-01-02 03:04:05"]
+    ingest.load_csv_exports(spark, exports(spark, mentor, []), "stopped", root)
+    settle, before = ingest.judge_table, snapshots.current_snapshot(spark, root)
+
+    def stop_late(name, *args):
+        if name == "question":
+            raise RuntimeError("stopped")
+        return settle(name, *args)
+    later = exports(spark, [], [])
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError):
+        patched.setattr(ingest, "judge_table", stop_late)
+        ingest.load_csv_exports(spark, later, "stopped", root)
+    assert snapshots.current_snapshot(spark, root) == before and spark.table("stopped.mentor").count() == 1
+    ingest.load_csv_exports(spark, later, "stopped", root)
+    assert spark.table("stopped.mentor").count() == 0
+    spark.catalog.setCurrentDatabase("default")
+
+
+def test_valid_tables_are_published_together(spark):
+    # Made-up tables without any bad row.
+    from tagwise.sources.tables import RAW_TABLES, SPECS
+    tables = {n: spark.createDataFrame([], SPECS[n].schema) for n in RAW_TABLES}
+    tables["tag"] = spark.createDataFrame([(1, "python")], SPECS["tag"].schema)
+    root = new_run_folder(spark, "valid")
+    assert all(r.written for r in ingest.load_tables(spark, tables, root).collect())
+    loaded = snapshots.current_snapshot(spark, root)
+    assert {n: loaded.read(spark, n).count() for n in ingest.LOAD_TABLES} == {n: int(n == "tag") for n in ingest.LOAD_TABLES}
+    tables["tag"] = spark.createDataFrame([(2, "a"), (2, "b")], SPECS["tag"].schema)
+    assert not any(r.written for r in ingest.load_tables(spark, tables, root).collect())
+    assert snapshots.current_snapshot(spark, root) == loaded
