@@ -24,6 +24,8 @@ from tagwise.llm.words import LOWER, LOWER_VALUES, hash_runs, mix, runs, texts_o
 WHOLE = 1_000_000_000
 #: Documents of its language that a term must occur in, and terms reported for a source.
 LEAST_DOCUMENTS, MOST_TERMS = 3, 200
+#: Languages whose totals are small enough to send to every task.
+FEW_LANGUAGES = 10_000
 #: Terms in a range, on average.
 RANGE_TERMS = 1024
 
@@ -136,7 +138,9 @@ def divergence(docs: DataFrame) -> DataFrame:
     kept = counts.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.sum("docs").alias("docs")).where(
         F.col("docs") >= LEAST_DOCUMENTS)
     kept = saved(kept.select("lang", "term", "lang_n"), "kept-terms")
-    langs = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total"))
+    langs = saved(kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total")), "languages")
+    if langs.count() <= FEW_LANGUAGES:  # else the join splits the terms of a large language by itself
+        langs = F.broadcast(langs)
     ranged = kept.join(langs, "lang").withColumn(
         "range", F.pmod(F.xxhash64("term"), F.ceil(F.col("terms") / RANGE_TERMS)))
     ranged = ranged.withColumn("id", F.row_number().over(Window.partitionBy("lang", "range").orderBy("term")))

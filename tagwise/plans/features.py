@@ -21,9 +21,11 @@ import datetime as dt
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tagwise.functions.scalars import avg_decimal, hours_between, trim_blank
 from tagwise.session import new_run_folder
+from tagwise.sources.files import write_new_file
 from tagwise.sources.tables import read_table, read_tables
 
 AS_OF = dt.datetime(2020, 1, 1, 0, 0, 0)
@@ -167,22 +169,34 @@ def node_impurity(labelled: DataFrame, group_col: str = "field",
 
 
 def write_csv(df: DataFrame, path: str) -> str:
-    """Write UTF-8 CSV with a header line in every part file; NULL as an empty field."""
-    (df.write.mode("errorifexists").option("header", True).option("nullValue", "")
-     .option("emptyValue", '""').option("escape", '"')
+    """Write a folder of UTF-8 CSV with one header line in all; NULL as an empty field.
+
+    The header is a file of its own, which sorts before the data files, so the
+    files joined in order of their names are one CSV file.
+    """
+    (df.write.mode("errorifexists").option("nullValue", "").option("emptyValue", '""').option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    write_new_file(df.sparkSession, f"{path}/header.csv", ",".join(df.columns) + "\n")
     return path
 
 
-def read_csv_lines(spark: SparkSession, path: str, header: list[str]) -> DataFrame:
-    """The data lines of a CSV folder as text, header lines dropped."""
-    head = ",".join(header)
-    return spark.read.text(path).where(F.col("value") != head)
+def csv_header(spark: SparkSession, path: str) -> list[str]:
+    """Column names of a folder written by :func:`write_csv`."""
+    return spark.read.text(f"{path}/header.csv").first()[0].split(",")
+
+
+def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The data lines of a folder written by :func:`write_csv`, as text."""
+    return spark.read.text(f"{path}/part-*")
 
 
 def scan_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV with a header and types inferred from the values."""
-    return spark.read.option("header", True).option("inferSchema", True).csv(path)
+    """Read a folder written by :func:`write_csv`, with types inferred from the values."""
+    data = spark.read.option("inferSchema", True).option("escape", '"').csv(f"{path}/part-*")
+    names = csv_header(spark, path)
+    if not data.columns:  # no rows
+        return spark.createDataFrame([], T.StructType([T.StructField(name, T.StringType()) for name in names]))
+    return data.toDF(*names)
 
 
 # ---------------------------------------------------------------- jobs on a tables folder
@@ -235,22 +249,19 @@ def run_node_impurity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return node_impurity(flagged)
 
 
-def export_features(spark: SparkSession, tables_dir: str) -> tuple[str, list[str]]:
-    feats = _features(spark, tables_dir)
-    path = write_csv(feats, new_run_folder(spark, "features") + "/mentor_features.csv")
-    return path, feats.columns
+def export_features(spark: SparkSession, tables_dir: str) -> str:
+    return write_csv(_features(spark, tables_dir), new_run_folder(spark, "features") + "/mentor_features.csv")
 
 
 def run_export_mentor_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path, cols = export_features(spark, tables_dir)
+    path = export_features(spark, tables_dir)
     parts = F.split(F.col("value"), ",", -1)
-    return read_csv_lines(spark, path, cols).select(
-        *[parts.getItem(i).alias(c) for i, c in enumerate(cols)])
+    return read_csv_lines(spark, path).select(
+        *[parts.getItem(i).alias(c) for i, c in enumerate(csv_header(spark, path))])
 
 
 def run_scan_features_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path, cols = export_features(spark, tables_dir)
-    df = scan_csv_inferred(spark, path)
+    df = scan_csv_inferred(spark, export_features(spark, tables_dir))
     out = []
     for f in df.schema.fields:
         if f.name == "id":

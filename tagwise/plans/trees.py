@@ -103,9 +103,7 @@ def classify_mentors(spark: SparkSession, tables: dict, out_dir: str) -> DataFra
     mentor = spark.read.parquet(f"{out_dir}/mentor").drop("pro_mentor")
     features = feat.mentor_features(mentor, stored, tables["answer"], tables["mentoring_group"],
                                     tables["group_membership"], tables["email"], tables["tag_mentor"])
-    feat.write_csv(features, f"{out_dir}/mentor_features.csv")
-    features = spark.read.option("header", True).option("inferSchema", True).csv(
-        f"{out_dir}/mentor_features.csv").na.fill(0)
+    features = feat.scan_csv_inferred(spark, feat.write_csv(features, f"{out_dir}/mentor_features.csv")).na.fill(0)
     features = features.select([F.col(c).cast("double") if c != "id" else F.col(c)
                                 for c in features.columns])
     gini = tree_nodes(spark, features, "gini", out_dir)

@@ -4,6 +4,7 @@ import pytest
 
 from site_helpers import assert_same_rows, duck, tables_dir
 from tagwise.plans import features, features_sql
+from tagwise.session import new_run_folder
 
 CASES = [
     ("scan_id_list", features.run_scan_id_list, features_sql.SCAN_ID_LIST_SQL),
@@ -67,3 +68,16 @@ def test_impurity_hand_case(spark):
     df = spark.createDataFrame([("x", 1), ("x", 0), ("x", 0), ("x", 0)], "field string, pro_mentor int")
     r = features.node_impurity(df).collect()[0]
     assert abs(r["gini"] - 0.375) < 1e-12 and abs(r["entropy"] - 0.811278) < 1e-6
+
+
+def test_csv_folder_holds_one_header_line(spark):
+    # Made-up rows with separators, quotes, blanks and missing values, over four files.
+    rows = [(i, f' "{i}", x', None if i % 2 else i / 4) for i in range(40)]
+    path = features.write_csv(spark.createDataFrame(rows, "id int, name string, share double").repartition(4),
+                              new_run_folder(spark, "csv") + "/rows.csv")
+    lines = [line.value for line in spark.read.text(path).collect()]
+    assert len(lines) == 41 and lines.count("id,name,share") == 1
+    assert len(spark.read.text(path).inputFiles()) == 5
+    read = features.scan_csv_inferred(spark, path)
+    assert read.dtypes == [("id", "int"), ("name", "string"), ("share", "double")]
+    assert sorted(map(tuple, read.collect())) == rows
