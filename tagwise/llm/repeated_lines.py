@@ -26,11 +26,13 @@ LEAST_WORDS = 50
 #: twice as many words holds a whole line.
 WINDOW = 24
 
+#: Passages, of 16 bytes each, that are few enough to send to every task.
+FEW_PASSAGES = 500_000
 #: Words whose hashes and lengths are kept together, to find the ends of passages.
 PAGE = 64
 
 #: Lines, and pages of words, which have no digest.
-_LINES = "doc_id long, text_hash long, line long, at long, digest long, words int, start long, end long, tokens binary"
+_LINES = "doc_id long, text_hash int, at long, digest long, words int, start long, length int, tokens binary"
 
 
 def _slide(values: np.ndarray, pick) -> np.ndarray:
@@ -72,8 +74,8 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         base = characters[offsets[row]]
         begin, end = characters[starts], characters[ends]
         yield pa.record_batch([
-            *_of_rows(rows, row), pa.array(np.arange(len(row)) - np.searchsorted(row, row)), pa.array(first - bounds[row]),
-            pa.array(digest.view(np.int64)), pa.array(counts.astype(np.int32)), pa.array(begin[first] - base), pa.array(end[last] - base),
+            *_of_rows(rows, row), pa.array(first - bounds[row]), pa.array(digest.view(np.int64)), pa.array(counts.astype(np.int32)),
+            pa.array(begin[first] - base), pa.array((end[last] - begin[first]).astype(np.int32)),
             pa.nulls(len(row), pa.binary())], names=_NAMES)
 
         # Per word 16 bits of its hash, the blanks before it and its length; 255 stands for more.
@@ -85,12 +87,12 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = np.repeat(np.arange(len(pages)), pages)
         number = np.arange(len(row)) - np.repeat(np.cumsum(pages) - pages, pages)
         edges = np.append(bounds[row] + number * PAGE, len(words))
-        nothing = [pa.nulls(len(row), kind) for kind in (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64())]
+        nothing = [pa.nulls(len(row), kind) for kind in (pa.int64(), pa.int32(), pa.int64(), pa.int32())]
         yield pa.record_batch([*_of_rows(rows, row), pa.array(number), *nothing, pa.Array.from_buffers(pa.binary(), len(row), [
             None, pa.py_buffer((edges * 4).astype(np.int32)), pa.py_buffer(tokens.tobytes())])], names=_NAMES)
 
 
-_NAMES = ["doc_id", "text_hash", "line", "at", "digest", "words", "start", "end", "tokens"]
+_NAMES = ["doc_id", "text_hash", "at", "digest", "words", "start", "length", "tokens"]
 
 
 def _of_rows(rows: pa.RecordBatch, row: np.ndarray) -> list[pa.Array]:
@@ -101,9 +103,9 @@ def _words_of(side: dict | None) -> np.ndarray:
     """The words that a side asked for, from its pages."""
     if side is None:
         return np.zeros((0, 4), np.uint8)
-    pages = sorted(side["pages"], key=lambda page: page["line"])
+    pages = sorted(side["pages"], key=lambda page: page["at"])
     words = np.frombuffer(b"".join(page["tokens"] for page in pages), np.uint8).reshape(-1, 4)
-    skipped = pages[0]["line"] * PAGE
+    skipped = pages[0]["at"] * PAGE
     return words[max(side["first"], 0) - skipped:side["last"] - skipped]
 
 
@@ -133,7 +135,7 @@ def _extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _text_hash() -> Column:
-    return F.xxhash64(F.coalesce("text", F.lit("")))
+    return F.hash(F.coalesce("text", F.lit("")))
 
 
 def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
@@ -147,15 +149,16 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     key = ["doc_id", "text_hash"]
     table = saved(docs.where("doc_id is not null").select("doc_id", "text", _text_hash().alias("text_hash"))
                   .mapInArrow(_lines, _LINES), "lines")
-    lines = table.where("digest is not null").select(*key, "line", "at", "digest", "words", "start", "end")
-    place = F.struct(*key, "line", "at")
+    lines = table.where("digest is not null").drop("tokens")
+    place = F.struct(*key, "at")
     firsts = lines.groupBy("digest").agg(F.count("*").alias("copies"), F.min(place).alias("first")).where("copies > 1")
-    later = lines.join(firsts.drop("copies"), "digest").where(place != F.col("first")).dropDuplicates([*key, "line"])
-    run = F.col("line") - F.row_number().over(Window.partitionBy(*key).orderBy("line"))
-    edge = F.struct("line", "at", "first", F.col("words").alias("size"))
+    later = (lines.join(firsts.drop("copies"), "digest").where(place != F.col("first")).drop("digest")
+             .repartition(*key).dropDuplicates([*key, "at"]))
+    run = F.col("at") + F.col("words") - F.sum("words").over(Window.partitionBy(*key).orderBy("at"))  # the same for lines in a row
+    edge = F.struct("at", "first", F.col("words").alias("size"))
     found = saved(later.withColumn("run", run).groupBy(*key, "run")
-                  .agg(F.min(edge).alias("a"), F.max(edge).alias("b"), F.min("start").alias("start"), F.max("end").alias("end"),
-                       F.sum("words").alias("words"))
+                  .agg(F.min(edge).alias("a"), F.max(edge).alias("b"), F.min("start").alias("start"),
+                       F.max(F.col("start") + F.col("length")).alias("end"), F.sum("words").alias("words"))
                   .where(F.col("words") + 2 * WINDOW > least_words).drop("run")
                   .withColumn("number", F.monotonically_increasing_id()), "line-runs")
 
@@ -168,12 +171,12 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
                     side("kept_after", "b.first.", F.col("b.first.at") + F.col("b.size"), 0, WINDOW))
     asked = found.select("number", F.explode(sides).alias("side")).select("number", "side.*").where("last > 0")
     number = F.explode(F.array_distinct(F.array(F.floor(F.greatest("first", F.lit(0)) / PAGE), F.floor((F.col("last") - 1) / PAGE))))
-    pages = table.where("digest is null").select(*key, "line", "tokens").dropDuplicates([*key, "line"])
-    near = (asked.withColumn("line", number).join(pages, [*key, "line"]).groupBy("number", "side", "first", "last")
-            .agg(F.collect_list(F.struct("line", "tokens")).alias("pages"))
+    pages = table.where("digest is null").select(*key, "at", "tokens").dropDuplicates([*key, "at"])
+    near = (asked.withColumn("at", number).join(pages, [*key, "at"]).groupBy("number", "side", "first", "last")
+            .agg(F.collect_list(F.struct("at", "tokens")).alias("pages"))
             .groupBy("number").agg(F.collect_list(F.struct("side", "first", "last", "pages")).alias("sides")))
     return found.join(near, "number").select(*key, "start", "end", "words", "sides").mapInArrow(
-        _extended, "doc_id long, text_hash long, start long, end long, words long").where(F.col("words") >= least_words)
+        _extended, "doc_id long, text_hash int, start long, end long, words long").where(F.col("words") >= least_words)
 
 
 def _merged(spans):
@@ -193,8 +196,10 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) ->
     ``n_removed``; the other columns stay as they are.  Texts without repeated
     passages are unchanged.
     """
-    spans = repeated_passages(docs, least_words).groupBy("doc_id", "text_hash").agg(
-        F.collect_list(F.struct("start", "end")).alias("spans")).select("doc_id", "text_hash", _merged("spans").alias("removed"))
+    spans = saved(repeated_passages(docs, least_words).groupBy("doc_id", "text_hash").agg(
+        F.collect_list(F.struct("start", "end")).alias("spans")).select("doc_id", "text_hash", _merged("spans").alias("removed")), "passages")
+    if (spans.agg(F.sum(F.size("removed"))).first()[0] or 0) <= FEW_PASSAGES:
+        spans = F.broadcast(spans)  # else texts are moved to their passages
     empty = F.array().cast("array<struct<start:bigint,end:bigint>>")
     hashed = docs.drop("removed", "n_removed").withColumn("_text_hash", _text_hash())
     joined = (hashed.join(spans.withColumnRenamed("text_hash", "_text_hash"), ["doc_id", "_text_hash"], "left").drop("_text_hash")
