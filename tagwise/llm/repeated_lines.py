@@ -148,7 +148,7 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     """
     key = ["doc_id", "text_hash"]
     table = saved(docs.where("doc_id is not null").select("doc_id", "text", _text_hash().alias("text_hash"))
-                  .mapInArrow(_lines, _LINES), "lines")
+                  .mapInArrow(_lines, _LINES), "lines", "zstd")
     lines = table.where("digest is not null").drop("tokens")
     place = F.struct(*key, "at")
     firsts = lines.groupBy("digest").agg(F.count("*").alias("copies"), F.min(place).alias("first")).where("copies > 1")

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from tagwise.session import new_run_folder
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+def saved(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` to a new folder of the shared storage and read it back.
 
     The written table cuts the lineage: a lost executor costs no more than
     the tasks that read the table, and later steps read only its columns.
     """
     path = f"{new_run_folder(df.sparkSession, name)}/table"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
