@@ -16,6 +16,7 @@ parents and depths handles a bounded list.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagwise.plans import features as feat
-from tagwise.session import new_run_folder
+from tagwise.session import checkpoint, new_run_folder, side_by_side
 from tagwise.sources.tables import read_tables
 
 PRESETS = {
@@ -32,15 +33,23 @@ PRESETS = {
                 "features": [c for c in feat.FEATURES if c != "age"]},
 }
 
+#: Tells the learner that there are two classes, also where the rows hold one.
+CLASSES = {"ml_attr": {"type": "nominal", "vals": ["normal", "PRO"]}}
+
 NODE_SCHEMA = ("tree string, node_id int, parent_id int, depth int, feature string, "
                "threshold double, impurity double, rows bigint, pro_rows bigint, prediction string")
 
 
+def labelled_vectors(features: DataFrame, preset: str) -> DataFrame:
+    """(label, features) of every mentor, as the learner takes them."""
+    return feat.feature_vectors(features, PRESETS[preset]["features"]).select(
+        F.col("label").alias("label", metadata=CLASSES), array_to_vector("features").alias("features"))
+
+
 def fit_tree(features: DataFrame, preset: str, seed: int = 0, max_bins: int = 256):
     """Fit one preset tree on the mentor feature table; returns (model, feature names)."""
     p = PRESETS[preset]
-    data = feat.feature_vectors(features, p["features"]).select(
-        "label", array_to_vector("features").alias("features"))
+    data = labelled_vectors(features, preset)
     dt = DecisionTreeClassifier(labelCol="label", featuresCol="features", impurity=p["impurity"],
                                 maxDepth=p["max_depth"], minInstancesPerNode=p["min_rows"],
                                 maxBins=max_bins, seed=seed)
@@ -111,6 +120,33 @@ def classify_mentors(spark: SparkSession, tables: dict, out_dir: str) -> DataFra
     return gini.unionByName(entropy)
 
 
+def cross_validate_trees(features: DataFrame, folds: int = 5, seed: int = 0) -> DataFrame:
+    """Right and wrong predictions of both trees on mentors that they were not fitted on.
+
+    A mentor's fold follows from a hash of the id, so both trees see the same
+    folds and rows of one id stay together.  Returns one row per tree and
+    fold; an empty fold has counts of 0 and no accuracy.  Where all mentors
+    lie in one fold, nothing is left to learn from and all count as normal.
+    """
+    dealt = checkpoint(features.withColumn("fold", F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(folds)).cast("int")))
+
+    def judge(run: tuple[str, int]) -> DataFrame:
+        preset, fold = run
+        seen, unseen = dealt.where(F.col("fold") != fold), labelled_vectors(dealt.where(F.col("fold") == fold), preset)
+        if seen.isEmpty():
+            scored = unseen.withColumn("prediction", F.lit(0.0))
+        else:
+            scored = fit_tree(seen, preset, seed)[0].transform(unseen)
+        says_pro, is_pro = F.col("prediction") == 1, F.col("label") == 1
+        return scored.agg(
+            F.count_if(says_pro & is_pro).alias("true_pro"), F.count_if(says_pro & ~is_pro).alias("false_pro"),
+            F.count_if(~says_pro & ~is_pro).alias("true_normal"), F.count_if(~says_pro & is_pro).alias("false_normal"),
+            F.avg((says_pro == is_pro).cast("double")).alias("accuracy")
+        ).select(F.lit(preset).alias("tree"), F.lit(fold).alias("fold"), "*")
+
+    return reduce(DataFrame.unionByName, side_by_side(judge, [(p, fold) for p in PRESETS for fold in range(folds)]))
+
+
 # ---------------------------------------------------------------- jobs on a tables folder
 
 def run_tree_gini(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,3 +162,7 @@ def run_tree_entropy(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_classify_mentors(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = read_tables(spark, tables_dir, feat.FEATURE_TABLES)
     return classify_mentors(spark, tables, new_run_folder(spark, "classify"))
+
+
+def run_cross_validate_mentor_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cross_validate_trees(feat.run_mentor_features(spark, tables_dir))

@@ -18,6 +18,9 @@ folders with the newest value per key.
   re-derives the ratings from the log and upserts only the changed ones
   into a keyed table (the re-derivation reads the whole log, so its cost
   grows with the log, not with the batch).
+* ``stream_overdue_questions``: keeps each question's time of posting and
+  first answer in state and adds it to, or takes it off, the list of
+  questions that wait for an answer.
 """
 
 from __future__ import annotations
@@ -214,6 +217,40 @@ def stream_user_tag_rating(spark: SparkSession, tables_dir: str, out_dir: str) -
     return latest_per_key(stored, ["user", "tag_id"]).select("user", "tag_id", "rating")
 
 
+# ---------------------------------------------------------------- overdue questions
+
+def stream_overdue_questions(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """(question_id, mentee_id, deadline) of questions without an answer within seven days of posting.
+
+    Questions and answers may arrive in any order.  State holds, per question,
+    its newest posting and the time of its first answer.  Every batch writes
+    the questions that it changed to a keyed table: ``waiting`` puts one on the
+    list, its absence takes it off, so an answer that arrives late but was given in
+    time withdraws its question.  A deadline has passed once any question was
+    posted at or after it.  Rows without a question id or a posting time are
+    never listed; of several questions with one id the one posted last counts.
+    """
+    posted = stream_table(spark, tables_dir, "question").select(
+        F.col("id").alias("question_id"), "posted_date", "mentee_id", F.lit(None).cast("timestamp_ntz").alias("answered_date"))
+    answered = stream_table(spark, tables_dir, "answer").select(
+        "question_id", F.lit(None).cast("timestamp_ntz").alias("posted_date"), F.lit(None).cast("string").alias("mentee_id"),
+        "answered_date")
+    state = posted.unionByName(answered).groupBy("question_id").agg(
+        F.max(F.when(F.col("posted_date").isNotNull(), F.struct("posted_date", "mentee_id"))).alias("question"),
+        F.min("answered_date").alias("first_answer"))
+    deadline = F.col("question.posted_date") + F.expr("INTERVAL 7 DAYS")
+    changes = state.where(F.col("question").isNotNull()).select(
+        "question_id", F.col("question.mentee_id").alias("mentee_id"), deadline.alias("deadline"),
+        (F.col("first_answer").isNull() | (F.col("first_answer") > deadline)).alias("waiting"))
+    run_to_end(changes, out_dir, "overdue", batch_writer(out_dir, "overdue"), mode="update")
+    stored = read_batches(spark, out_dir, "overdue",
+                          "question_id string, mentee_id string, deadline timestamp_ntz, waiting boolean")
+    newest_posting = stored.agg(F.max("deadline") - F.expr("INTERVAL 7 DAYS"))
+    return (latest_per_key(stored, ["question_id"])
+            .where(F.col("waiting") & F.col("question_id").isNotNull() & (F.col("deadline") <= newest_posting.scalar()))
+            .select("question_id", "mentee_id", "deadline"))
+
+
 # ---------------------------------------------------------------- jobs on a tables folder
 
 def run_stream_answer_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -230,3 +267,7 @@ def run_stream_daily_answer_counts(spark: SparkSession, tables_dir: str) -> Data
 
 def run_stream_user_tag_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_user_tag_rating(spark, tables_dir, new_run_folder(spark, "stream-ratings"))
+
+
+def run_stream_overdue_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stream_overdue_questions(spark, tables_dir, new_run_folder(spark, "stream-overdue"))

@@ -1,9 +1,11 @@
+import datetime as dt
+
 import pytest
 
 from site_helpers import assert_same_rows, duck, tables_dir
 from tagwise.plans import tags
 from tagwise.session import new_run_folder
-from tagwise.streaming import jobs
+from tagwise.streaming import jobs, jobs_sql
 
 TAG_COUNTS_SQL = """
 WITH l AS (SELECT DISTINCT tag_id, 'mentor' AS k, mentor_id AS m FROM tag_mentor
@@ -67,3 +69,33 @@ def test_restart_changes_nothing(spark):
     first = sorted(map(tuple, jobs.stream_tag_score(spark, d, out).collect()))
     again = sorted(map(tuple, jobs.stream_tag_score(spark, d, out).collect()))
     assert first == again
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_overdue_questions(spark, folder):
+    d = tables_dir(folder)
+    assert_same_rows(jobs.run_stream_overdue_questions(spark, d), duck(d), jobs_sql.OVERDUE_QUESTIONS_SQL)
+
+
+def test_overdue_questions_follow_arrivals_and_restarts(spark, tmp_path):
+    def day(n):
+        return dt.datetime(2020, 1, 1) + dt.timedelta(days=n)
+
+    def arrive(questions, answers):
+        spark.createDataFrame([(q, "asker", day(n), "title", 1, 0) for q, n in questions], jobs.SPECS["question"].schema) \
+            .write.mode("append").parquet(f"{tmp_path}/question.parquet")
+        spark.createDataFrame([(f"{q}{n}", "mentor", q, day(n), 1, 0) for q, n in answers], jobs.SPECS["answer"].schema) \
+            .write.mode("append").parquet(f"{tmp_path}/answer.parquet")
+
+    def listed():
+        return sorted(r["question_id"] for r in jobs.stream_overdue_questions(spark, str(tmp_path), f"{tmp_path}/out").collect())
+
+    arrive([("a", 0), ("b", 0), ("c", 1)], [("d", 9), ("a", 8)])
+    assert listed() == []                      # no deadline has passed
+    arrive([("d", 2), ("e", 7)], [])
+    assert listed() == ["a", "b"]              # the answer to a came a day late
+    assert listed() == ["a", "b"]              # a restart without new rows
+    arrive([("f", 8)], [("a", -1), ("b", 20), ("b", 20)])
+    assert listed() == ["b", "c"]              # an answer from before the question takes a off
+    arrive([("g", 30)], [("b", 7)])
+    assert listed() == ["c", "e", "f"]         # d was answered on its last day, before it arrived

@@ -53,3 +53,30 @@ def test_classify_mentors_returns_both_trees(spark):
         p = trees.PRESETS[name]
         _check_laws([r for r in rows if r["tree"] == name], p["max_depth"], p["min_rows"],
                     p["features"], total, pro)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_cross_validation_laws(spark, folder):
+    d = tables_dir(folder)
+    feats = features.run_mentor_features(spark, d).collect()
+    total, pro = len(feats), sum(r["pro_mentor"] for r in feats)
+    rows = trees.run_cross_validate_mentor_trees(spark, d).collect()
+    assert sorted((r["tree"], r["fold"]) for r in rows) == [(t, f) for t in ("entropy", "gini") for f in range(5)]
+    sizes = {}
+    for tree in ("gini", "entropy"):
+        of = sorted((r for r in rows if r["tree"] == tree), key=lambda r: r["fold"])
+        right = sum(r["true_pro"] + r["true_normal"] for r in of)
+        sizes[tree] = [(sum(r[2:6]), r["true_pro"] + r["false_normal"]) for r in of]
+        assert [sum(column) for column in zip(*sizes[tree])] == [total, pro]
+        assert right / total >= max(pro, total - pro) / total - 0.05
+        assert all(r["accuracy"] == pytest.approx((r["true_pro"] + r["true_normal"]) / sum(r[2:6])) for r in of if sum(r[2:6]))
+    assert sizes["gini"] == sizes["entropy"]
+
+
+def test_cross_validation_of_few_mentors(spark):
+    schema = "id string, pro_mentor int, " + ", ".join(f"{c} double" for c in features.FEATURES)
+    row = ("m", 1, *[0.0] * len(features.FEATURES))
+    one = trees.cross_validate_trees(spark.createDataFrame([row], schema)).where("tree = 'gini'").collect()
+    assert sum(r["false_normal"] for r in one) == 1 and sum(sum(r[2:6]) for r in one) == 1
+    none = trees.cross_validate_trees(spark.createDataFrame([], schema)).collect()
+    assert len(none) == 10 and all(r["accuracy"] is None and sum(r[2:6]) == 0 for r in none)
