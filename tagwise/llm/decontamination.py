@@ -1,132 +1,190 @@
-"""Benchmark decontamination with one Aho-Corasick automaton over item windows.
-
-Items and documents are normalised alike: A-Z become lower case and every run
-of ASCII characters other than letters and digits becomes one space.  Every
-ten consecutive words of an item form a pattern; each document is scanned once
-for all patterns, and hits are mapped back to its own characters.
+"""Benchmark decontamination with one Aho-Corasick automaton over item words.
+
+Items and documents are normalised alike: A-Z become lower case, and words are
+runs of characters other than ASCII ones that are neither letter nor digit.
+Ten consecutive words of an item that occur in a document are a hit.  The
+automaton holds four words of every seven of an item, of which each ten
+consecutive words hold four whole.  One scan of a document finds them; the windows
+around them are then looked up, and hits are mapped back to the document's own characters.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagwise.llm.tables import read_table
-from tagwise.llm.words import runs
+from tagwise.llm.tables import read_table, saved
+from tagwise.llm.words import LOWER_VALUES, hash_runs, runs, shingle_hashes, text_slices
+
+#: Consecutive item words that count as contamination, and those of them that the automaton looks for.
+WINDOW, ANCHOR = 10, 4
+#: Bytes of item text that one automaton serves; larger benchmarks take several passes over the documents.
+PASS_BYTES = 12 << 20
 
-#: Consecutive item words that count as contamination.
-WINDOW = 10
-#: Bytes of item text in one automaton, and bytes of item text sent to the
-#: executors at once; larger benchmarks take several automata and passes.
-AUTOMATON_BYTES, PASS_BYTES = 1 << 19, 1 << 25
+#: A word's number is spelled with three letters of 128 each, so that no node of the automaton has more children.
+LETTERS, SPELLING = 128, 3
 
 _KEPT = np.zeros(256, bool)
 _KEPT[48:58] = _KEPT[65:91] = _KEPT[97:123] = _KEPT[128:] = True
-_NORMAL = bytes(b + 32 if 65 <= b < 91 else b if _KEPT[b] else 32 for b in range(256))
 
-RESULT = ("doc_id long, n_words long, hits array<struct<first:long,last:long>>, items array<string>, "
+_RANGES = {name: pa.list_(pa.struct([(a, pa.int64()), (b, pa.int64())]))
+           for name, a, b in (("hits", "first", "last"), ("spans", "start", "end"))}
+RESULT = ("n_words long, hits array<struct<first:long,last:long>>, items array<string>, "
           "spans array<struct<start:long,end:long>>")
 
 
-def _words(text: str | None) -> list[bytes]:
-    return (text or "").encode().translate(_NORMAL).split()
-
-
-def _automata(items: list[tuple[str, str]]) -> list[dict[bytes, tuple[int, list[str]]]]:
-    """Patterns of the items, dealt into parts that each fit one automaton."""
-    parts, room = [], 0
-    for name, text in items:
-        if room <= 0:
-            parts.append({})
-            room = AUTOMATON_BYTES
-        room -= len(text)
-        words = _words(text)
-        for i in range(max(1, len(words) - WINDOW + 1) if words else 0):
-            window = words[i:i + WINDOW]
-            parts[-1].setdefault(b" %b " % b" ".join(window), (len(window), []))[1].append(name)
-    return [part for part in parts if part]
-
-
-def _build(part: dict) -> ahocorasick.Automaton:
+class ItemIndex(NamedTuple):
+    """What tasks need to find items: windows lie sorted by hash, each with the numbers of its items."""
+
+    vocabulary: np.ndarray
+    automaton: ahocorasick.Automaton
+    windows: np.ndarray
+    owners: np.ndarray
+    names: list[str]
+
+
+def _spelled(words: np.ndarray, vocabulary: np.ndarray) -> str:
+    """Three letters per word; words that no item holds share one spelling of their own."""
+    place = np.searchsorted(vocabulary, words)
+    known = vocabulary[np.minimum(place, len(vocabulary) - 1)] == words
+    number = np.where(known, place + 1, 0)
+    letters = np.stack([number // LETTERS ** i % LETTERS + LETTERS * i + 1 for i in range(SPELLING)], axis=1)
+    return letters.astype("<u4").tobytes().decode("utf-32-le")
+
+
+@lru_cache(maxsize=1)
+def _index(items: Broadcast) -> ItemIndex | None:
+    """Index of (name, text) rows, built once per worker process; None if they hold no words."""
+    names = sorted({name for name, _ in items.value})
+    numbers = {name: i for i, name in enumerate(names)}
+    owner = np.array([numbers[name] for name, _ in items.value], np.int64)
+    words, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for _, data, offsets in text_slices(pa.array([text for _, text in items.value], pa.large_string())):
+        starts, ends = runs(_KEPT[data], offsets)
+        words.append(hash_runs(LOWER_VALUES[data], starts, ends))
+        sizes.append(np.diff(np.searchsorted(starts, offsets)))
+    words, bounds = np.concatenate(words), np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
+    if not len(words):
+        return None
+    vocabulary = np.unique(words)
+    spelled = _spelled(words, vocabulary)
+    patterns: dict[str, list[str]] = {}
+    for i, (a, b) in enumerate(zip(bounds.tolist(), bounds[1:].tolist())):
+        if b - a >= WINDOW:
+            for k in range(a, b - ANCHOR + 1, WINDOW - ANCHOR + 1):
+                patterns.setdefault(spelled[k * SPELLING:(k + ANCHOR) * SPELLING], [])
+        elif b > a:
+            patterns.setdefault(spelled[a * SPELLING:b * SPELLING], []).append(names[owner[i]])
     automaton = ahocorasick.Automaton()
-    for pattern, (words, names) in part.items():
-        automaton.add_word(pattern.decode("latin-1"), (len(pattern), words, names))
+    for pattern, whole_items in patterns.items():
+        automaton.add_word(pattern, (len(pattern) // SPELLING, whole_items))
     automaton.make_automaton()
-    return automaton
-
-
-def _merged(hits: list[tuple[int, int]]) -> list[dict]:
-    out: list[dict] = []
-    for first, last in sorted(hits):
-        if out and first <= out[-1]["last"] + 1:
-            out[-1]["last"] = max(out[-1]["last"], last)
-        else:
-            out.append({"first": first, "last": last})
-    return out
-
-
-def _characters(text: str, hits: list[dict]) -> list[dict]:
-    """Character ranges of the text that hold the words of each hit."""
-    data = np.frombuffer(text.encode(), np.uint8)
-    starts, ends = runs(_KEPT[data], np.array([0, len(data)]))
-    before = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
-    return [{"start": int(before[starts[h["first"]]]), "end": int(before[ends[h["last"]]])} for h in hits]
-
-
-def _scanner(items: list[tuple[str, str]]):
-    parts = _automata(items)
-
-    def scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        only = [_build(parts[0])] if len(parts) == 1 else None
-        for frame in frames:
-            texts = [_words(text) for text in frame["text"]]
-            hits, names = [[] for _ in texts], [set() for _ in texts]
-            for automaton in only or map(_build, parts):
-                for row, words in enumerate(texts):
-                    joined = b" %b " % b" ".join(words)
-                    found = list(automaton.iter(joined.decode("latin-1"))) if words else []
-                    if found:
-                        spaces = np.flatnonzero(np.frombuffer(joined, np.uint8) == 32)
-                        firsts = np.searchsorted(spaces, [end + 1 - size for end, (size, _, _) in found])
-                        hits[row] += [(int(a), int(a) + n - 1) for a, (_, (_, n, _)) in zip(firsts, found)]
-                        names[row].update(name for _, (_, _, of) in found for name in of)
-            merged = [_merged(h) for h in hits]
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "n_words": [len(w) for w in texts], "hits": merged,
-                                "items": [sorted(n) for n in names],
-                                "spans": [_characters(t, m) if m else [] for t, m in zip(frame["text"], merged)]})
-    return scan
+    windows, window_bounds = shingle_hashes(words, bounds, WINDOW)
+    order = np.argsort(windows, kind="stable")
+    return ItemIndex(vocabulary, automaton, windows[order], np.repeat(owner, np.diff(window_bounds))[order], names)
+
+
+def _find(index: ItemIndex, words: np.ndarray, matches: list) -> tuple[np.ndarray, set[str]]:
+    """Which words of a document lie in item windows, and the names of those items."""
+    hit, names = np.zeros(len(words), bool), set()
+    begins = np.zeros(len(words) + WINDOW, bool)
+    for last, (size, whole_items) in matches:
+        if whole_items:
+            hit[last + 1 - size:last + 1] = True
+            names.update(whole_items)
+        if size == ANCHOR:
+            begins[max(0, last + 1 - WINDOW):last + 2 - ANCHOR] = True
+    begins = np.flatnonzero(begins[:max(0, len(words) - WINDOW + 1)])
+    if len(begins):
+        around = words[begins[:, None] + np.arange(WINDOW)].ravel()
+        windows, _ = shingle_hashes(around, np.arange(0, len(around) + 1, WINDOW), WINDOW)
+        low, high = (np.searchsorted(index.windows, windows, side) for side in ("left", "right"))
+        found = high > low
+        for i in range(WINDOW):
+            hit[begins[found] + i] = True
+        ranges = np.unique(np.stack([low[found], high[found]], axis=1), axis=0)
+        names.update(index.names[i] for a, b in ranges for i in np.unique(index.owners[a:b]))
+    return hit, names
+
+
+def _scan(index: ItemIndex | None, texts: pa.Array) -> Iterator[tuple[int, list, list, list]]:
+    """Number of words, hits, items and spans of every text."""
+    for _, data, offsets in text_slices(texts):
+        starts, ends = runs(_KEPT[data], offsets)
+        bounds = np.searchsorted(starts, offsets).tolist()
+        if index is None:
+            yield from ((b - a, [], [], []) for a, b in zip(bounds, bounds[1:]))
+            continue
+        words = hash_runs(LOWER_VALUES[data], starts, ends)
+        spelled = _spelled(words, index.vocabulary)
+        for row, (a, b) in enumerate(zip(bounds, bounds[1:])):
+            matches = [(end // SPELLING - a, value)
+                       for end, value in index.automaton.iter(spelled, a * SPELLING, b * SPELLING)] if b > a else []
+            hit, names = _find(index, words[a:b], matches) if matches else (np.zeros(0, bool), ())
+            if not names:
+                yield b - a, [], [], []
+                continue
+            first, after = runs(hit, np.array([0, len(hit)]))
+            begin = offsets[row]
+            characters = np.concatenate([[0], np.cumsum((data[begin:offsets[row + 1]] & 0xC0) != 0x80)])
+            yield (b - a, [{"first": x, "last": y - 1} for x, y in zip(first.tolist(), after.tolist())], sorted(names),
+                   [{"start": x, "end": y} for x, y in zip(characters[starts[a + first] - begin].tolist(),
+                                                           characters[ends[a + after - 1] - begin].tolist())])
+
+
+def _passes(benchmark: DataFrame) -> list[Broadcast]:
+    """The items as (name, text) rows, in parts of about ``PASS_BYTES``."""
+    items = benchmark.select(F.col("item_id").cast("string").alias("name"), "text").where(
+        "item_id is not null and text is not null")
+    parts = int((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PASS_BYTES) + 1
+    part = F.pmod(F.xxhash64("name", "text"), F.lit(parts))
+    return [benchmark.sparkSession.sparkContext.broadcast([tuple(row) for row in items.where(part == i).collect()])
+            for i in range(parts)]
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark passages in every row of ``docs`` (``doc_id``, ``text``).
 
     ``benchmark`` holds ``item_id`` and ``text``; an item of fewer than ten
-    words, but not none, must occur whole.  Returns per document ``n_words``,
+    words, but not none, must occur whole.  Returns per row ``doc_id``, ``n_words``,
     ``hits`` (first and last word of every hit passage), ``items`` (ids of the
     items found, as strings, sorted) and ``spans`` (the passages' characters in
     the original text, end exclusive).  Null texts have no words; items with a
-    null id are ignored.  Other columns are ignored.  A benchmark of over
-    ``PASS_BYTES`` is searched in several passes, joined by ``doc_id``.
+    null id are ignored.  Other columns are ignored.  Every row has a result of its own,
+    also where ids are null or repeated.  A benchmark of over ``PASS_BYTES`` is
+    searched in several passes, whose hits may overlap.
     """
-    items = benchmark.select(F.col("item_id").cast("string").alias("name"), "text").where(
-        "item_id is not null and text is not null")
-    passes = int((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PASS_BYTES) + 1
-    found = None
-    for i in range(passes):
-        part = items.where(F.pmod(F.xxhash64("name", "text"), F.lit(passes)) == i)
-        scanned = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(
-            _scanner(sorted(map(tuple, part.collect()))), RESULT)
-        found = scanned if found is None else found.union(scanned)
-    if passes > 1:
-        found = found.groupBy("doc_id").agg(
-            F.max("n_words").alias("n_words"), *[F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c)
-                                                 for c in ("hits", "items", "spans")])
-    return found
+    passes = _passes(benchmark)
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    if len(passes) > 1:
+        rows = saved(rows.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+    kept = [c for c in rows.columns if c != "text"]
+
+    def searched(items: Broadcast) -> DataFrame:
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                n_words, hits, names, spans = zip(*_scan(_index(items), batch.column("text"))) if len(batch) else [()] * 4
+                yield pa.record_batch({
+                    **{c: batch.column(c) for c in kept}, "n_words": pa.array(n_words, pa.int64()),
+                    "hits": pa.array(hits, _RANGES["hits"]), "items": pa.array(names, pa.list_(pa.string())),
+                    "spans": pa.array(spans, _RANGES["spans"])})
+        return rows.mapInArrow(scan, ", ".join([*(f"{c} long" for c in kept), RESULT]))
+    found = searched(passes[0])
+    if len(passes) == 1:
+        return found
+    for items in passes[1:]:
+        found = found.union(searched(items))
+    return found.groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"),
+        *[F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c) for c in ("hits", "items", "spans")]).drop("row")
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -138,9 +196,17 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that hold no passage of the benchmark."""
-    hit = find_contamination(docs, benchmark).where(F.size("hits") > 0).select("doc_id")
-    return docs.join(hit, "doc_id", "left_anti").select(*docs.columns)
+    """The rows of ``docs`` whose text holds no passage of the benchmark, whatever their ids; all columns stay."""
+    def clean(items: Broadcast):
+        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(pa.array([not hits for _, hits, _, _ in _scan(_index(items), batch.column("text"))], pa.bool_()))
+        return keep
+    first, *others = _passes(benchmark)
+    kept = docs.mapInArrow(clean(first), docs.schema)
+    for items in others:  # written in between, so that no two automata are in use at once
+        kept = saved(kept, "clean-documents").mapInArrow(clean(items), docs.schema)
+    return kept
 
 
 def run_decontamination(spark: SparkSession, tables_dir: str) -> DataFrame:
