@@ -10,6 +10,8 @@ around them are then looked up, and hits are mapped back to the document's own c
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -45,19 +47,23 @@ class ItemIndex(NamedTuple):
     """What tasks need to find items: windows lie sorted by hash, each with the numbers of its items."""
 
     vocabulary: np.ndarray
+    spellings: np.ndarray
     automaton: ahocorasick.Automaton
     windows: np.ndarray
     owners: np.ndarray
     names: list[str]
 
 
-def _spelled(words: np.ndarray, vocabulary: np.ndarray) -> str:
-    """Three letters per word; words that no item holds share one spelling of their own."""
+def _spellings(vocabulary: np.ndarray) -> np.ndarray:
+    """Three letters for every word of the vocabulary; the first row stands for all other words."""
+    number = np.arange(len(vocabulary) + 1)
+    return np.stack([number // LETTERS ** i % LETTERS + LETTERS * i + 1 for i in range(SPELLING)], axis=1).astype("<u2")
+
+
+def _spelled(words: np.ndarray, vocabulary: np.ndarray, spellings: np.ndarray) -> str:
     place = np.searchsorted(vocabulary, words)
     known = vocabulary[np.minimum(place, len(vocabulary) - 1)] == words
-    number = np.where(known, place + 1, 0)
-    letters = np.stack([number // LETTERS ** i % LETTERS + LETTERS * i + 1 for i in range(SPELLING)], axis=1)
-    return letters.astype("<u4").tobytes().decode("utf-32-le")
+    return spellings[np.where(known, place + 1, 0)].tobytes().decode("utf-16-le")
 
 
 @lru_cache(maxsize=1)
@@ -75,7 +81,8 @@ def _index(items: Broadcast) -> ItemIndex | None:
     if not len(words):
         return None
     vocabulary = np.unique(words)
-    spelled = _spelled(words, vocabulary)
+    spellings = _spellings(vocabulary)
+    spelled = _spelled(words, vocabulary, spellings)
     patterns: dict[str, list[str]] = {}
     for i, (a, b) in enumerate(zip(bounds.tolist(), bounds[1:].tolist())):
         if b - a >= WINDOW:
@@ -89,7 +96,7 @@ def _index(items: Broadcast) -> ItemIndex | None:
     automaton.make_automaton()
     windows, window_bounds = shingle_hashes(words, bounds, WINDOW)
     order = np.argsort(windows, kind="stable")
-    return ItemIndex(vocabulary, automaton, windows[order], np.repeat(owner, np.diff(window_bounds))[order], names)
+    return ItemIndex(vocabulary, spellings, automaton, windows[order], np.repeat(owner, np.diff(window_bounds))[order], names)
 
 
 def _find(index: ItemIndex, words: np.ndarray, matches: list) -> tuple[np.ndarray, set[str]]:
@@ -124,11 +131,14 @@ def _scan(index: ItemIndex | None, texts: pa.Array) -> Iterator[tuple[int, list,
             yield from ((b - a, [], [], []) for a, b in zip(bounds, bounds[1:]))
             continue
         words = hash_runs(LOWER_VALUES[data], starts, ends)
-        spelled = _spelled(words, index.vocabulary)
+        matches = defaultdict(list)
+        for end, value in index.automaton.iter(_spelled(words, index.vocabulary, index.spellings)):
+            last = end // SPELLING
+            row = bisect_right(bounds, last) - 1
+            if last + 1 - value[0] >= bounds[row]:  # else it runs over from the text before
+                matches[row].append((last - bounds[row], value))
         for row, (a, b) in enumerate(zip(bounds, bounds[1:])):
-            matches = [(end // SPELLING - a, value)
-                       for end, value in index.automaton.iter(spelled, a * SPELLING, b * SPELLING)] if b > a else []
-            hit, names = _find(index, words[a:b], matches) if matches else (np.zeros(0, bool), ())
+            hit, names = _find(index, words[a:b], matches[row]) if row in matches else (np.zeros(0, bool), ())
             if not names:
                 yield b - a, [], [], []
                 continue
