@@ -209,9 +209,16 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
 
 
 def keep_one_of_each_group(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` without near-duplicates of a document with a smaller id."""
-    dropped = near_duplicates(docs, percent).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """The rows of ``docs`` without near-duplicates of a document with a smaller id; all columns stay.
+
+    Rows with a null id come after all others, each as a document of its own.  Rows
+    that share an id stay or go together.
+    """
+    number = "document number"
+    unnamed = saved(docs.where("doc_id is null").withColumn(number, F.lit(2 ** 63 - 1) - F.monotonically_increasing_id()), "unnamed")
+    rows = docs.where("doc_id is not null").withColumn(number, F.col("doc_id").cast("long")).union(unnamed)
+    dropped = near_duplicates(rows.select(F.col(number).alias("doc_id"), "text"), percent).where("not kept")
+    return rows.join(dropped.select(F.col("doc_id").alias(number)), number, "left_anti").select(*docs.columns)
 
 
 def run_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

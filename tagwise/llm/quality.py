@@ -111,9 +111,18 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that are not predicted to be bad."""
-    bad = score_quality(docs, labels).where("predicted = 0").select("doc_id")
-    return docs.join(bad, "doc_id", "left_anti").select(*docs.columns)
+    """The rows of ``docs`` that are not predicted to be bad, whatever their ids; all columns stay.
+
+    Texts are read once more to be judged, so that they need not be moved to their scores.
+    """
+    model = fit(text_statistics(docs).join(labels.select("doc_id", "quality"), "doc_id"))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            good = [scores(model, np.array(part.column("x").to_pylist(), float).reshape(-1, len(STATISTICS))) >= GOOD
+                    for part in _statistics(iter([batch.select(["doc_id", "text"])]))]
+            yield batch.filter(pa.array(np.concatenate([np.zeros(0, bool), *good])))
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def _fold(parts: int):

@@ -87,6 +87,17 @@ def test_quality_of_held_out_documents(spark):
     assert quality.score_quality(docs, labels.limit(0)).count() == docs.count()
 
 
+def test_bad_documents_go_whatever_their_ids(spark):
+    labels, docs = given(spark, "labels"), given(spark, "documents")
+    good = {r.doc_id for r in quality.score_quality(docs, labels).where("predicted = 1").collect()}
+    kept = quality.keep_good(docs, labels)
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == good
+    texts = docs.select("doc_id", "text")
+    unnamed = texts.selectExpr("cast(null as long) doc_id", "text")
+    assert quality.keep_good(texts.union(unnamed), labels).where("doc_id is null").count() == len(good) < docs.count()
+    assert quality.keep_good(docs.limit(0), labels).count() == 0
+
+
 def test_language_model_beats_word_counts_on_held_out_texts(spark):
     docs = given(spark, "documents").select("doc_id", "text").union(spark.createDataFrame([(-1, None)], "doc_id long, text string"))
     rows = {r.doc_id: r for r in language_model.score_texts(docs.withColumn("train", F.col("doc_id") % 5 != 1)).collect()}

@@ -86,6 +86,14 @@ def test_one_of_each_group_stays(spark):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [2, 9]
 
 
+def test_one_of_each_group_stays_though_ids_are_null(spark):
+    texts = [(None, "a b c d e f"), (None, "A b c d e f"), (5, "q r s t u v"), (None, "q r s t u v"), (None, None), (None, None)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    kept = [tuple(r) for r in near.keep_one_of_each_group(docs).collect()]
+    assert len(kept) == 4 and (5, "q r s t u v") in kept and kept.count((None, None)) == 2
+    assert sum((text or "").lower() == "a b c d e f" for _, text in kept) == 1
+
+
 def test_empty_table(spark):
     assert near.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
