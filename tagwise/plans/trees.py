@@ -19,7 +19,8 @@ import math
 from functools import reduce
 
 from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -147,6 +148,29 @@ def cross_validate_trees(features: DataFrame, folds: int = 5, seed: int = 0) ->
     return reduce(DataFrame.unionByName, side_by_side(judge, [(p, fold) for p in PRESETS for fold in range(folds)]))
 
 
+def score_mentors(features: DataFrame) -> DataFrame:
+    """Share of labelled mentors in the leaf where each preset tree puts a mentor: gini_share and entropy_share.
+
+    Unlabelled mentors with a high share look like pros.  The Gini tree is fitted
+    as a regression on the label, whose variance is half the Gini impurity: the
+    splits are the same, but leaves stay apart where they differ in their share
+    only.  The entropy tree joins neighbouring leaves of the same majority.
+    """
+    rows = checkpoint(features)
+    if rows.isEmpty():
+        return rows.select("id", "pro_mentor", F.lit(0.0).alias("gini_share"), F.lit(0.0).alias("entropy_share"))
+    p = PRESETS["gini"]
+    gini = DecisionTreeRegressor(maxDepth=p["max_depth"], minInstancesPerNode=p["min_rows"], maxBins=256, seed=0,
+                                 predictionCol="gini_share").fit(labelled_vectors(rows, "gini"))
+    entropy, _ = fit_tree(rows, "entropy")
+
+    def with_vector(df: DataFrame, preset: str) -> DataFrame:
+        values = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in PRESETS[preset]["features"]]
+        return df.withColumn("features", array_to_vector(F.array(*values)))
+    scored = entropy.transform(with_vector(gini.transform(with_vector(rows, "gini")), "entropy"))
+    return scored.select("id", "pro_mentor", "gini_share", vector_to_array("probability")[1].alias("entropy_share"))
+
+
 # ---------------------------------------------------------------- jobs on a tables folder
 
 def run_tree_gini(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -166,3 +190,7 @@ def run_classify_mentors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_cross_validate_mentor_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cross_validate_trees(feat.run_mentor_features(spark, tables_dir))
+
+
+def run_score_mentors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return score_mentors(feat.run_mentor_features(spark, tables_dir))

@@ -80,3 +80,37 @@ def test_cross_validation_of_few_mentors(spark):
     assert sum(r["false_normal"] for r in one) == 1 and sum(sum(r[2:6]) for r in one) == 1
     none = trees.cross_validate_trees(spark.createDataFrame([], schema)).collect()
     assert len(none) == 10 and all(r["accuracy"] is None and sum(r[2:6]) == 0 for r in none)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_scores_are_the_labelled_shares_of_leaves(spark, folder):
+    d = tables_dir(folder)
+    rows = trees.run_score_mentors(spark, d).collect()
+    feats = {r["id"]: r for r in features.run_mentor_features(spark, d).collect()}
+    assert sorted(r["id"] for r in rows) == sorted(feats)
+    for column, most, least in (("gini_share", 32, 10), ("entropy_share", 16, 9)):
+        leaves = {}
+        for r in rows:
+            leaves.setdefault(r[column], []).append(r["pro_mentor"])
+        assert len(leaves) <= most
+        assert all(len(labels) >= min(least, len(rows)) and abs(sum(labels) / len(labels) - share) < 1e-12
+                   for share, labels in leaves.items())
+    if len(rows) < 1000:
+        return
+
+    def impurity(labels):
+        return 2 * sum(labels) * (len(labels) - sum(labels)) / max(len(labels), 1)
+    best = math.inf
+    for name in features.FEATURES:
+        values = sorted((float(f[name] or 0), f["pro_mentor"]) for f in feats.values())
+        labels, pros, total = [y for _, y in values], 0, sum(y for _, y in values)
+        for i in range(1, len(values)):
+            pros += labels[i - 1]
+            if 10 <= i <= len(values) - 10 and values[i - 1][0] < values[i][0]:
+                right = total - pros
+                best = min(best, 2 * pros * (i - pros) / i + 2 * right * (len(values) - i - right) / (len(values) - i))
+    assert sum(2 * r["gini_share"] * (1 - r["gini_share"]) for r in rows) <= min(best, impurity([y for _, y in values])) + 1e-9
+
+
+def test_no_mentors_have_no_scores(spark):
+    assert trees.score_mentors(features.run_mentor_features(spark, tables_dir("odd")).limit(0)).count() == 0
