@@ -40,6 +40,9 @@ STEPS, REPEATS = 250, 20
 #: Most frequent words whose counts every task holds; counts of the others are joined.
 FREQUENT = 200_000
 
+#: Bytes of texts whose words are hashed together while texts are scored; hashing takes some 50 times as much memory.
+SCORED_BYTES = 1 << 20
+
 #: Stands for the end of a text among the hashes of its words.
 _TEXT_END = mix(np.array([3], np.uint64))
 
@@ -168,6 +171,24 @@ class Attention:
         scale = {"embed": (CLASSES, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH)}
         self.weights = {name: draw.normal(0, WIDTH ** -0.5, shape).astype(np.float32) for name, shape in scale.items()}
         self.weights |= {"out": np.zeros((WIDTH, CLASSES), np.float32), "distance": np.zeros(SCORED + CONTEXT, np.float32)}
+        self.rooms: dict[str, np.ndarray] = {}
+
+    def room(self, name: str, *shape: int) -> np.ndarray:
+        """Memory for a large intermediate result, used again by the next call; asking the system for it each time is slow."""
+        size = int(np.prod(shape))
+        if name not in self.rooms or self.rooms[name].size < size:
+            self.rooms[name] = np.empty(size, np.float32)
+        return self.rooms[name][:size].reshape(shape)
+
+    def rows(self, name: str, table: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Rows of ``table``; -1 is the last."""
+        return table.take(at, axis=0, out=self.room(name, *at.shape, table.shape[1]), mode="wrap")
+
+    def across(self, name: str, values: np.ndarray) -> np.ndarray:
+        """``values`` with its last two axes exchanged."""
+        out = self.room(name, len(values), values.shape[2], values.shape[1])
+        out[:] = values.transpose(0, 2, 1)
+        return out
 
     def load(self, values: np.ndarray) -> None:
         """Set all weights from one row of numbers."""
@@ -192,17 +213,20 @@ class Attention:
                 np.vstack([np.hstack([value, one]), padding[:, :-1]]))
 
     def forward(self, kinds: np.ndarray, scored: int, wanted: np.ndarray, tables: tuple) -> tuple:
-        """Logits of the class after the ``wanted`` ones of each window's last ``scored`` places; -1 pads the front."""
+        """Logits of the class after the ``wanted`` ones of each window's last ``scored`` places; -1 pads the front.
+
+        Results hold until the next call.
+        """
         length, last = kinds.shape[1], kinds[:, -scored:]
-        query, key, value = (table.take(at, axis=0) for table, at in zip(tables, (last, kinds, kinds)))
+        query, key, value = (self.rows(*each) for each in zip(("query", "key", "value"), tables, (last, kinds, kinds)))
         distance = np.arange(length - scored, length)[:, None] - np.arange(length)
-        attention = query @ np.ascontiguousarray(key.transpose(0, 2, 1))
+        attention = np.matmul(query, self.across("keys across", key), out=self.room("attention", *last.shape, length))
         attention += np.where(distance < 0, np.float32(-1e9), self.weights["distance"][np.maximum(distance, 0)])
         np.exp(attention, out=attention)
-        mixed = (attention @ value)[wanted]
+        mixed = np.matmul(attention, value, out=self.room("mixed", *last.shape, WIDTH + 1))[wanted]
         mixed = mixed[:, :-1] / (mixed[:, -1:] + np.float32(1e-30))
-        logits = mixed @ self.weights["out"]
-        logits += self.follow.take(last[wanted], axis=0)
+        logits = np.matmul(mixed, self.weights["out"], out=self.room("logits", len(mixed), CLASSES))
+        logits += self.rows("by class", self.follow, last[wanted])
         return logits, (query[..., :WIDTH], key[..., :WIDTH], value[..., :WIDTH], distance, attention, mixed)
 
     def gradients(self, kinds: np.ndarray, begins: np.ndarray, spaced: np.ndarray) -> dict:
@@ -211,23 +235,27 @@ class Attention:
         targets = kinds[:, 1:][wanted]
         logits, (query, key, value, distance, attention, mixed) = self.forward(inputs, inputs.shape[1], wanted, self.by_class())
         attention /= attention.sum(axis=2, keepdims=True) + np.float32(1e-30)
-        error = np.exp(logits)
-        error *= self.fits.T[spaced[:, 1:][wanted].astype(int)]
+        error = np.exp(logits, out=logits)
+        error *= self.rows("by class", self.fits.T, spaced[:, 1:][wanted].astype(int))
         error /= error.sum(axis=1, keepdims=True)
         error[np.arange(len(targets)), targets] -= 1
         error /= max(len(targets), 1)
 
-        back = np.zeros((*inputs.shape, WIDTH), np.float32)
+        back = self.room("back", *inputs.shape, WIDTH)
+        back[:] = 0
         back[wanted] = error @ w["out"].T
-        weight = back @ np.ascontiguousarray(value.transpose(0, 2, 1))
+        weight = np.matmul(back, self.across("values across", value), out=self.room("weight", *attention.shape))
         weight -= np.einsum("bij,bij->bi", weight, attention)[:, :, None]
         weight *= attention
-        before = weight.transpose(0, 2, 1)
-        each = np.concatenate([weight @ key * np.float32(WIDTH ** -0.5), before @ query, attention.transpose(0, 2, 1) @ back], axis=2)
+        each, part = self.room("each", *inputs.shape, 3 * WIDTH), self.room("part", *inputs.shape, WIDTH)
+        each[..., :WIDTH] = np.matmul(weight, key, out=part)
+        each[..., WIDTH:2 * WIDTH] = np.matmul(weight.transpose(0, 2, 1), query, out=part)
+        each[..., 2 * WIDTH:] = np.matmul(attention.transpose(0, 2, 1), back, out=part)
         order = np.argsort(inputs, axis=None, kind="stable")
         found, first = np.unique(inputs.ravel()[order], return_index=True)
         sums = np.zeros((CLASSES + 1, 3 * WIDTH), np.float32)  # by class; padding is last
-        sums[found] = np.add.reduceat(each.reshape(-1, 3 * WIDTH)[order], first)
+        sums[found] = np.add.reduceat(self.rows("ordered", each.reshape(-1, 3 * WIDTH), order), first)
+        sums[:, :WIDTH] *= np.float32(WIDTH ** -0.5)
         parts = dict(zip(("query", "key", "value"), np.split(sums[:-1], 3, axis=1)))
         near = distance >= 0
         return {"out": mixed.T @ error, **{name: w["embed"].T @ part for name, part in parts.items()},
@@ -331,7 +359,7 @@ def _scored(model: Attention, kind: np.ndarray, share: np.ndarray, blank: np.nda
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unload()
-        for rows, data, offsets in texts_of(batches):
+        for rows, data, offsets in texts_of(batches, most=SCORED_BYTES):
             words, bounds = word_hashes(data, offsets)
             at = np.minimum(np.searchsorted(frequent, words), len(frequent) - 1)
             known = frequent[at] == words
