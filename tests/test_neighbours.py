@@ -1,9 +1,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from site_helpers import assert_same_rows, duck, tables_dir
+from site_helpers import assert_same_rows, duck, normalized_rows, tables_dir
 from tagwise.plans import neighbours as nb
 from tagwise.plans import neighbours_sql as nsql
+from tagwise.plans import user_pairs
 
 CASES = [
     ("rating_stats", nb.run_rating_stats, nsql.RATING_STATS_SQL),
@@ -72,6 +73,21 @@ def test_salted_pairs_equal_plain_pairs(spark):
         assert plain.exceptAll(salted).count() == 0
 
 
+def test_user_pairs_are_compared_in_blocks_and_never_shuffled(spark, monkeypatch, capsys):
+    # Made-up ratings: 40 users, each of three of seven tags.
+    ratings = spark.range(120).selectExpr("concat('u', id % 40) as user", "(id % 40 + 2 * (id div 40)) % 7 as tag_id",
+                                          "double(1 + id * id % 10) as rating")
+    eor = nb.oriented(ratings, "user")
+    want = nb.all_pair_similarity(eor).select("e1", "e2", "n_common", "cosine", "pearson", "msd").collect()
+    monkeypatch.setattr(user_pairs, "BLOCK_USERS", 9)
+    monkeypatch.setattr(user_pairs, "SLICE_USERS", 4)
+    got = nb.similarity_table(ratings, "user")
+    assert normalized_rows(map(tuple, got.collect())) == normalized_rows(map(tuple, want))
+    capsys.readouterr()
+    got.explain()
+    assert "Join" not in capsys.readouterr().out
+
+
 def test_recommendations_exclude_rated_pairs(spark):
     d = tables_dir("sf0.01")
     out = nb.run_knn_basic_user_cosine_top10(spark, d)
