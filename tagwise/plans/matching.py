@@ -1,10 +1,8 @@
 """Bring people together: mentees for study groups, mentors for unanswered questions.
 
-Hot keys.  A popular tag links many mentors with many questions.  What a mentor
-answered is therefore counted per tag first, and questions with the same tags are
-ranked once; only the ten best mentors of each set of tags return to the questions.
-Study groups meet mentees by district and tag together, a key that adaptive
-execution can split.
+Hot keys.  A popular tag links many mentors with many questions, and many mentees with
+many study groups.  Both jobs therefore compare blocks of people with blocks of tag
+sets (see :mod:`tagwise.operators.tag_match`) and join no rows by tag.
 """
 
 from __future__ import annotations
@@ -13,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagwise.functions.scalars import plain_name
+from tagwise.operators.tag_match import best_by_tags
 from tagwise.operators.topk import top_n_per_group
 from tagwise.plans.site import unanswered_questions
 from tagwise.session import new_run_folder
@@ -22,13 +21,13 @@ LISTED = 10
 
 
 def tags_by_district(people: DataFrame, links: DataFrame, person: str) -> DataFrame:
-    """Distinct (``person``, district, tag_id); people without a district have no row.
+    """(``person``, place, tags) with the distinct followed tags; people without a district have no row.
 
     Districts are compared without case and outer white space.  Someone with
     several rows lives in every district they name.
     """
-    homes = people.select(F.col("id").alias(person), plain_name(F.col("district")).alias("district")).where("district <> ''")
-    return homes.distinct().join(links.select(person, "tag_id").distinct(), person)
+    homes = people.select(F.col("id").alias(person), plain_name(F.col("district")).alias("place")).where("place <> ''")
+    return homes.distinct().join(links.groupBy(person).agg(F.collect_set("tag_id").alias("tags")), person)
 
 
 def suggest_group_members(tables: dict[str, DataFrame], n: int = LISTED) -> DataFrame:
@@ -36,13 +35,14 @@ def suggest_group_members(tables: dict[str, DataFrame], n: int = LISTED) -> Data
 
     Members of the group are left out.  Ties go to the lower mentee id.
     """
-    leaders = tables["mentoring_group"].select(F.col("id").alias("group_id"), F.col("mentor").alias("mentor_id")).distinct()
-    wanted = tags_by_district(tables["mentor"], tables["tag_mentor"], "mentor_id").join(leaders, "mentor_id")
-    shared = (wanted.join(tags_by_district(tables["mentee"], tables["tag_mentee"], "mentee_id"), ["district", "tag_id"])
-              .groupBy("group_id", "mentee_id").agg(F.count_distinct("tag_id").alias("shared_tags")))
-    fresh = shared.join(tables["group_membership"].select("group_id", "mentee_id"), ["group_id", "mentee_id"], "left_anti")
-    best = top_n_per_group(fresh, ["group_id"], [F.desc("shared_tags"), F.asc("mentee_id")], n)
-    return best.select("group_id", "rank", "mentee_id", "shared_tags")
+    leaders = tables["mentoring_group"].select(F.col("id").alias("key"), F.col("mentor").alias("mentor_id")).distinct()
+    wanted = (tags_by_district(tables["mentor"], tables["tag_mentor"], "mentor_id").join(leaders, "mentor_id")
+              .groupBy("key", "place").agg(F.array_distinct(F.flatten(F.collect_list("tags"))).alias("tags")))
+    joined = tables["group_membership"].groupBy("mentee_id").agg(F.collect_set("group_id").alias("barred"))
+    mentees = tags_by_district(tables["mentee"], tables["tag_mentee"], "mentee_id").join(joined, "mentee_id", "left").select(
+        F.col("mentee_id").alias("person"), "place", "tags", F.transform("tags", lambda _: F.lit(1.0)).alias("weights"), "barred")
+    return best_by_tags(wanted, mentees, n).select(
+        F.col("key").alias("group_id"), "rank", F.col("person").alias("mentee_id"), F.col("total").alias("shared_tags"))
 
 
 def route_questions(tables: dict[str, DataFrame], n: int = LISTED) -> DataFrame:

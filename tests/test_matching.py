@@ -1,6 +1,7 @@
 import pytest
 
 from site_helpers import assert_same_rows, duck, tables_dir
+from tagwise.operators import tag_match
 from tagwise.plans import matching, matching_sql
 
 
@@ -35,3 +36,20 @@ def test_members_are_not_suggested_and_districts_match_loosely(spark):
         "tag_mentee": links([(1, "a"), (1, "b"), (2, "b"), (1, "c"), (1, "d"), (1, "e"), (3, "a")], "mentee_id"),
         "group_membership": spark.createDataFrame([("g", "c")], "group_id string, mentee_id string")}
     assert [tuple(r) for r in matching.suggest_group_members(tables).collect()] == [("g", 1, "b", 2), ("g", 2, "a", 1)]
+
+
+@pytest.mark.parametrize("people,sets", [(3, 2), (100, 100)])
+def test_best_people_do_not_depend_on_blocks_and_no_rows_are_joined_by_tag(spark, monkeypatch, capsys, people, sets):
+    # Made-up people and sets: everyone shares tag 1.
+    monkeypatch.setattr(tag_match, "BLOCK_PEOPLE", people)
+    monkeypatch.setattr(tag_match, "BLOCK_SETS", sets)
+    crowd = spark.range(12).selectExpr("concat('p', char(97 + id)) as person", "'x' as place", "array(1L, 2 + id % 3) as tags",
+                                       "array(1D, 2D) as weights", "if(id = 1, array('s2'), null) as barred")
+    wanted = spark.range(5).selectExpr("concat('s', id) as key", "'x' as place", "array(1L, id + 2) as tags")
+    got = tag_match.best_by_tags(wanted, crowd, 2)
+    assert sorted(map(tuple, got.collect())) == [
+        ("s0", 1, "pa", 3), ("s0", 2, "pd", 3), ("s1", 1, "pb", 3), ("s1", 2, "pe", 3), ("s2", 1, "pc", 3), ("s2", 2, "pf", 3),
+        ("s3", 1, "pa", 1), ("s3", 2, "pb", 1), ("s4", 1, "pa", 1), ("s4", 2, "pb", 1)]
+    capsys.readouterr()
+    got.explain()
+    assert "Join" not in capsys.readouterr().out
