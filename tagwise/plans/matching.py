@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tagwise.functions.scalars import plain_name
 from tagwise.operators.tag_match import best_by_tags
-from tagwise.operators.topk import top_n_per_group
 from tagwise.plans.site import unanswered_questions
 from tagwise.session import new_run_folder
 from tagwise.sources.tables import read_tables, table_path
@@ -55,15 +54,16 @@ def route_questions(tables: dict[str, DataFrame], n: int = LISTED) -> DataFrame:
     answers = (tables["answer"].select("id", "mentor_id", "question_id").where("id is not null")
                .join(tables["mentor"].select(F.col("id").alias("mentor_id")), "mentor_id", "left_semi"))
     given = (answers.join(tagged, "question_id").select("mentor_id", "tag_id", "id").distinct()
-             .groupBy("mentor_id", "tag_id").agg(F.count(F.lit(1)).alias("answers")))
+             .groupBy("mentor_id", "tag_id").agg(F.count(F.lit(1)).cast("double").alias("answers"))
+             .groupBy("mentor_id").agg(F.collect_list(F.struct("tag_id", "answers")).alias("of")))
+    mentors = given.select(F.col("mentor_id").alias("person"), F.lit("").alias("place"), F.col("of.tag_id").alias("tags"),
+                           F.col("of.answers").alias("weights"), F.lit(None).cast("array<string>").alias("barred"))
 
     waiting = unanswered_questions(tables["question"], tables["answer"]).select(F.col("id").alias("question_id"))
     topics = (tagged.join(waiting, "question_id", "left_semi").groupBy("question_id")
-              .agg(F.sort_array(F.collect_set("tag_id")).alias("tags")))
-    records = (topics.select("tags").distinct().withColumn("tag_id", F.explode("tags")).join(given, "tag_id")
-               .groupBy("tags", "mentor_id").agg(F.sum("answers").alias("record")))
-    best = top_n_per_group(records, ["tags"], [F.desc("record"), F.asc("mentor_id")], n)
-    return topics.join(best, "tags").select("question_id", "rank", "mentor_id", "record")
+              .agg(F.sort_array(F.collect_set("tag_id")).alias("tags")).withColumn("key", F.concat_ws(",", F.col("tags").cast("array<string>"))))
+    best = best_by_tags(topics.select("key", F.lit("").alias("place"), "tags").distinct(), mentors, n)
+    return topics.join(best, "key").select("question_id", "rank", F.col("person").alias("mentor_id"), F.col("total").alias("record"))
 
 
 # ---------------------------------------------------------------- jobs on a tables folder
