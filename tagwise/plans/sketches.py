@@ -11,7 +11,8 @@
   questions; sets no larger than k are exact.
 * User neighbours: users are ordered by several SimHash signatures of their
   rating vectors; each user is compared only with the users next to it in
-  each order, and the 40 most similar candidates are kept.  Work is linear in
+  each order, and the 40 most similar candidates are kept.  Users carry their
+  ratings along, so no pair is joined to ratings.  Work is linear in
   the number of users for fixed window and table counts.
 """
 
@@ -19,10 +20,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagwise.functions.scalars import rank_key
 from tagwise.operators.places import with_place
 from tagwise.operators.topk import top_n_per_group
 from tagwise.plans import neighbours as nb
@@ -107,6 +109,34 @@ def approx_tag_cooccurrence(sketches: DataFrame, pairs: DataFrame, k: int = SKET
                        F.when(whole, exact_jac).otherwise(jac).alias("jaccard"))
 
 
+def _cosines_in_order(window: int, block: int):
+    """Cosines of every user of a block with the users up to ``window`` places before and after, best first."""
+    def run(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("place")
+        table, place, rated = rows["t"].to_numpy(), rows["place"].to_numpy(), rows["rated"].combine_chunks()
+        tags, at = np.unique(rated.flatten().field("o").to_numpy(zero_copy_only=False), return_inverse=True)
+        vectors = np.zeros((len(rows), len(tags)))
+        np.add.at(vectors, (np.repeat(np.arange(len(rows)), rated.value_lengths().to_numpy(zero_copy_only=False)), at),
+                  rated.flatten().field("r").to_numpy(zero_copy_only=False))
+        norms, found = np.sqrt((vectors * vectors).sum(axis=1)), []
+        for k in range(1, min(window, len(rows) - 1) + 1):
+            dots = np.einsum("ij,ij->i", vectors[:-k], vectors[k:])
+            i = np.flatnonzero((dots != 0) & (table[:-k] == table[k:]))
+            cosine = dots[i] / (norms[i] * norms[i + k])
+            found += [(i, i + k, cosine), (i + k, i, cosine)]
+        i, j, cosine = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, int), np.zeros(0, int), np.zeros(0))
+        own = (place // block == rows["block"].to_numpy())[i]
+        i, j, cosine = i[own], j[own], cosine[own]
+        order = np.argsort(i, kind="stable")
+        users, starts = np.unique(i[order], return_index=True)
+        names = rows["e"].combine_chunks()
+        near = pa.StructArray.from_arrays([pa.array(-np.round(cosine[order], 9)), names.take(pa.array(j[order])), pa.array(cosine[order])],
+                                          names=["distance", "neighbour", "cosine"])
+        offsets = pa.array(np.append(starts, len(order)).astype(np.int32))
+        return pa.table([names.take(pa.array(users)), pa.ListArray.from_arrays(offsets, near)], names=["user", "near"])
+    return run
+
+
 def simhash_neighbours(ratings: DataFrame, n: int = nb.NEIGHBOURS, tables: int = 4, window: int = 20,
                        bits: int = 32, seed: int = 0, block: int = 10_000) -> DataFrame:
     """(user, rank, neighbour, cosine): about the ``n`` most similar users per rating user.
@@ -120,36 +150,26 @@ def simhash_neighbours(ratings: DataFrame, n: int = nb.NEIGHBOURS, tables: int =
     the candidates do not depend on the block size and no task sees a whole order.
     """
     eor = nb.oriented(ratings, "user")
-    norms = eor.groupBy("e").agg(F.sqrt(F.sum(F.col("r") * F.col("r"))).alias("norm"))
     signed = []
     for t in range(tables):
         plane = lambda b: (F.pmod(F.xxhash64(F.lit(seed), F.lit(t), F.lit(b), F.col("o")), F.lit(2001))
                            - 1000).cast("double")
-        proj = eor.select("e", *[(F.col("r") * plane(b)).alias(f"p{b}") for b in range(bits)])
-        sums = proj.groupBy("e").agg(*[F.sum(f"p{b}").alias(f"p{b}") for b in range(bits)])
+        proj = eor.select("e", F.struct("o", "r").alias("rating"), *[(F.col("r") * plane(b)).alias(f"p{b}") for b in range(bits)])
+        sums = proj.groupBy("e").agg(*[F.sum(f"p{b}").alias(f"p{b}") for b in range(bits)],
+                                      F.collect_list("rating").alias("rated"))
         sig = reduce(lambda acc, b: acc + F.when(F.col(f"p{b}") > 0, F.lit(1 << b)).otherwise(F.lit(0)),
                      range(bits), F.lit(0).cast("bigint"))
-        signed.append(sums.select(F.lit(t).alias("t"), sig.alias("sig"), "e"))
+        signed.append(sums.select(F.lit(t).alias("t"), sig.alias("sig"), "e", "rated"))
     ordered = with_place(reduce(lambda a, b: a.unionByName(b), signed), F.col("t").asc(), F.col("sig").asc(), F.col("e").asc())
-    # A user also joins the block before its own if that block's last users reach it.
-    blocks = F.array_distinct(F.array(F.floor(F.col("place") / block), F.floor((F.col("place") - window) / block)))
-    w = Window.partitionBy("block").orderBy("place").rowsBetween(1, window)
-    near = (ordered.select("t", "e", "place", F.explode(blocks).alias("block"))
-            .withColumn("following", F.collect_list(F.struct("t", "e")).over(w))
-            .select("t", "e", F.explode("following").alias("next"))
-            .where(F.col("next.t") == F.col("t")))
-    pairs = near.select(F.least("e", "next.e").alias("e1"), F.greatest("e", "next.e").alias("e2")).distinct()
-    left = eor.select(F.col("e").alias("e1"), "o", F.col("r").alias("x"))
-    right = eor.select(F.col("e").alias("e2"), "o", F.col("r").alias("y"))
-    dots = (pairs.join(left, "e1").join(right, ["e2", "o"])
-            .groupBy("e1", "e2").agg(F.sum(F.col("x") * F.col("y")).alias("dot")))
-    sims = (dots.join(norms.select(F.col("e").alias("e1"), F.col("norm").alias("n1")), "e1")
-            .join(norms.select(F.col("e").alias("e2"), F.col("norm").alias("n2")), "e2")
-            .select("e1", "e2", (F.col("dot") / (F.col("n1") * F.col("n2"))).alias("cosine")))
-    both = (sims.select(F.col("e1").alias("user"), F.col("e2").alias("neighbour"), "cosine")
-            .unionByName(sims.select(F.col("e2").alias("user"), F.col("e1").alias("neighbour"), "cosine")))
-    ranked = top_n_per_group(both, ["user"], [rank_key(F.col("cosine")).desc(), F.col("neighbour").asc()], n)
-    return ranked.select("user", "rank", "neighbour", "cosine")
+    # A user also joins the blocks before and after its own if their users reach it.
+    blocks = F.array_distinct(F.array(*[F.floor((F.col("place") + step) / block) for step in (0, -window, window)]))
+    near = (ordered.select("t", "e", "place", "rated", F.explode(blocks).alias("block")).groupBy("block")
+            .applyInArrow(_cosines_in_order(window, block), "user string, near array<struct<distance: double, neighbour: string, cosine: double>>"))
+    # The same neighbour found in several orders has the same distance, so its copies stand side by side.
+    merged = near.groupBy("user").agg(F.sort_array(F.flatten(F.collect_list("near"))).alias("near"))
+    once = F.filter("near", lambda x, i: (i == 0) | (x["neighbour"] != F.get("near", i - 1)["neighbour"]))
+    return (merged.select("user", F.posexplode(F.slice(once, 1, n)).alias("at", "x"))
+            .select("user", (F.col("at") + 1).alias("rank"), "x.neighbour", "x.cosine"))
 
 
 # ---------------------------------------------------------------- jobs on a tables folder

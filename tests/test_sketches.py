@@ -78,6 +78,16 @@ def test_user_neighbours_do_not_depend_on_the_block_size(spark):
     assert small == large and len({r[0] for r in small}) == 300
 
 
+def test_user_neighbours_are_found_without_joining_pairs_to_ratings(spark, capsys):
+    # Made-up ratings: 50 users with three tags each.
+    ratings = spark.range(50).selectExpr("concat('u', id) as user", "explode(sequence(id % 5, id % 5 + 2)) as tag_id", "int(1 + id % 9) as rating")
+    found = sketches.simhash_neighbours(ratings, tables=2, window=10)
+    assert found.groupBy("user", "neighbour").count().where("count > 1").count() == 0
+    capsys.readouterr()
+    found.explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
+
+
 def test_sketch_estimates_large_overlaps(spark):
     # Made-up bridge rows: tags 1 and 2 each carry 5,000 questions, 2,000 shared.
     a = spark.range(0, 5000).select(F.lit(1).cast("bigint").alias("tag_id"), F.col("id").cast("string").alias("question_id"))
