@@ -36,6 +36,8 @@ from tagwise.session import new_run_folder
 from tagwise.sources.tables import SPECS, read_table, table_path
 
 WATERMARK = "60 days"
+#: Size of the files in one micro-batch; each batch has fixed costs, whatever its size.
+BATCH_BYTES = 1 << 30
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, **options) -> DataFrame:
@@ -153,7 +155,7 @@ def stream_tag_score(spark: SparkSession, tables_dir: str, out_dir: str) -> Data
 def stream_daily_answer_counts(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     # Watermarks need a zoned timestamp; the event time is answered_date read in the
     # session zone, while days are taken from answered_date itself (no zone).
-    answers = (stream_table(spark, tables_dir, "answer", maxFilesPerTrigger=1)
+    answers = (stream_table(spark, tables_dir, "answer", maxBytesPerTrigger=BATCH_BYTES)
                .withColumn("event_time", F.col("answered_date").cast("timestamp"))
                .withWatermark("event_time", WATERMARK)
                .dropDuplicates(["id", "event_time"]))

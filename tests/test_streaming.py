@@ -99,3 +99,14 @@ def test_overdue_questions_follow_arrivals_and_restarts(spark, tmp_path):
     assert listed() == ["b", "c"]              # an answer from before the question takes a off
     arrive([("g", 30)], [("b", 7)])
     assert listed() == ["c", "e", "f"]         # d was answered on its last day, before it arrived
+
+
+def test_small_answer_files_share_a_batch(spark, tmp_path):
+    # Made-up answers: six files, each with one answer of its own and one that all files repeat.
+    for k in range(6):
+        (spark.createDataFrame([(f"a{k}", f"m{k % 2}"), ("again", "m0")], "id string, mentor_id string")
+         .selectExpr("id", "mentor_id", "'q' as question_id", "timestamp_ntz '2020-01-01 10:00:00' as answered_date", "1 as body", "0 as score")
+         .coalesce(1).write.mode("append").parquet(f"{tmp_path}/answer.parquet"))
+    got = jobs.stream_daily_answer_counts(spark, str(tmp_path), f"{tmp_path}/out").collect()
+    assert [(r.answers, r.mentors) for r in got] == [(7, 2)]
+    assert spark.read.parquet(f"{tmp_path}/out/day_mentor").select("batch").distinct().count() == 1
