@@ -7,7 +7,7 @@ so no row is lost or written twice.  Final tables are read from those
 folders with the newest value per key.
 
 * ``stream_answer_ingest``: validates answers against the loaded questions
-  and mentors (stream-static joins), drops re-sent copies by id in state,
+  and mentors (joined to every micro-batch), drops re-sent copies by id in state,
   and splits rows into the answer table and a quarantine with reasons.
 * ``stream_tag_score``: distinct (tag, kind, member) links kept in state,
   counts per tag upserted as they change.
@@ -107,18 +107,18 @@ def validate_answers(answers: DataFrame, question: DataFrame, mentor: DataFrame)
 def stream_answer_ingest(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     question = read_table(spark, tables_dir, "question")
     mentor = read_table(spark, tables_dir, "mentor")
-    answers = stream_table(spark, tables_dir, "answer").dropDuplicates(["id"])
-    checked = validate_answers(answers, question, mentor)
+    answers = stream_table(spark, tables_dir, "answer", maxBytesPerTrigger=BATCH_BYTES).dropDuplicates(["id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        batch.where(F.col("reason").isNull()).drop("reason") \
+        # Parents are joined to each batch, not to the stream: joins of a batch can be sorted and adapted whatever the parents' size.
+        checked = validate_answers(batch, question, mentor).persist()
+        checked.where(F.col("reason").isNull()).drop("reason") \
             .write.mode("overwrite").parquet(f"{out_dir}/answer/batch={batch_id:08d}")
-        batch.where(F.col("reason").isNotNull()) \
+        checked.where(F.col("reason").isNotNull()) \
             .write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id:08d}")
-        batch.unpersist()
+        checked.unpersist()
 
-    run_to_end(checked, out_dir, "answer", handle)
+    run_to_end(answers, out_dir, "answer", handle)
     stored = read_batches(spark, out_dir, "answer", ANSWER_SCHEMA)
     return stored.select("id", "mentor_id", "question_id", "answered_date", "body", "score")
 

@@ -5,6 +5,7 @@ import pytest
 from site_helpers import assert_same_rows, duck, tables_dir
 from tagwise.plans import tags
 from tagwise.session import new_run_folder
+from tagwise.sources.tables import SPECS
 from tagwise.streaming import jobs, jobs_sql
 
 TAG_COUNTS_SQL = """
@@ -110,3 +111,20 @@ def test_small_answer_files_share_a_batch(spark, tmp_path):
     got = jobs.stream_daily_answer_counts(spark, str(tmp_path), f"{tmp_path}/out").collect()
     assert [(r.answers, r.mentors) for r in got] == [(7, 2)]
     assert spark.read.parquet(f"{tmp_path}/out/day_mentor").select("batch").distinct().count() == 1
+
+
+def test_answer_ingest_with_parents_too_large_to_broadcast(spark, tmp_path):
+    """The rows are made up for this test."""
+    when = dt.datetime(2020, 1, 1)
+    tables = {"question": [(f"q{i}", "e1", when, "title", 1, 0) for i in range(3)],
+              "mentor": [(f"m{i}", None, None, None, when) for i in range(3)],
+              "answer": [(f"a{i}", f"m{i % 4}", f"q{i % 3}", when, 1, 0) for i in range(8)] + [("a0", "m0", "q0", when, 1, 0)]}
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, SPECS[name].schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = jobs.run_stream_answer_ingest(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert sorted(r.id for r in got) == ["a0", "a1", "a2", "a4", "a5", "a6"]
