@@ -7,7 +7,7 @@ from tagwise.plans import ingest, ingest_sql
 from tagwise.session import new_run_folder
 from tagwise.sources import snapshots
 from tagwise.sources.csv import write_csv_export
-from tagwise.sources.tables import SITE_TABLES, site_schema
+from tagwise.sources.tables import SITE_TABLES, SPECS, site_schema
 
 CASES = [
     ("check_not_null", ingest.run_check_not_null, ingest_sql.CHECK_NOT_NULL_SQL),
@@ -84,3 +84,15 @@ def test_valid_tables_are_published_together(spark):
     tables["tag"] = spark.createDataFrame([(2, "a"), (2, "b")], SPECS["tag"].schema)
     assert not any(r.written for r in ingest.load_tables(spark, tables, root).collect())
     assert snapshots.current_snapshot(spark, root) == loaded
+
+
+def test_rows_are_dealt_out_by_key_once(spark):
+    question, mentee = (spark.createDataFrame([], SPECS[name].schema) for name in ("question", "mentee"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        judged = ingest.judge_table("question", question.repartition("id").distinct(), {"mentee": mentee})
+        plan = judged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plan.count("Exchange hashpartitioning(id#") == 1
