@@ -94,3 +94,17 @@ def test_recommendations_exclude_rated_pairs(spark):
     ratings, _ = nb.load_model_ratings(spark, d)
     assert out.join(ratings, ["user", "tag_id"], "left_semi").count() == 0
     assert out.where((F.col("est") < 1) | (F.col("est") > 10)).count() == 0
+
+
+def test_offsets_read_the_ratings_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def noted(rating):
+        read.add(1)
+        return rating
+    rows = [(f"u{n % 7}", n % 5, float(1 + n % 10)) for n in range(35)]
+    ratings = spark.createDataFrame(rows, "user string, tag_id long, rating double").withColumn("rating", noted("rating"))
+    users, tags, _ = nb.baseline_biases(ratings, mu=5.0)
+    assert (users.count(), tags.count()) == (7, 5)
+    assert read.value == len(rows)
