@@ -17,10 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tagwise.functions.scalars import key_text
+from tagwise.session import checkpoint
 from tagwise.sources.tables import SPECS, TableSpec
 
 MAX_TEXT = 255
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
+#: Most values without a parent that are sent to every task.
+MOST_SENT = 1_000_000
 TS_MIN, TS_MAX = "1000-01-01 00:00:00", "9999-12-31 23:59:59.999999"
 
 #: Columns declared as 32-bit integers although stored as 64-bit.
@@ -148,16 +151,26 @@ def too_long(name: str, df: DataFrame) -> Column:
                                        for c in cols], F.lit(False))
 
 
-def mark_missing_parents(df: DataFrame, name: str, parents: dict[str, DataFrame]) -> DataFrame:
-    """Add ``_orphan``: true when any non-NULL reference has no row in its parent."""
-    out = df.withColumn("_orphan", F.lit(False))
+def missing_parents(df: DataFrame, name: str, parents: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """For each reference of table ``name``, the distinct non-NULL values in ``df`` that have no row in the parent.
+
+    Only the referring column is moved to find them.  They are computed at once, so that their number is known:
+    unless there are very many, they are sent to every task that joins them.
+    """
+    out = {}
     for col, (parent, pcol) in SPECS[name].references.items():
         if parent not in parents:
             continue
-        marker = f"_has_{col}"
-        keys = (parents[parent].select(F.col(pcol).alias(col)).where(F.col(col).isNotNull())
-                .distinct().withColumn(marker, F.lit(True)))
-        out = (out.join(keys, col, "left")
-               .withColumn("_orphan", F.col("_orphan") | (F.col(col).isNotNull() & F.col(marker).isNull()))
-               .drop(marker))
+        missing = checkpoint(df.select(col).where(F.col(col).isNotNull()).distinct()
+                             .join(parents[parent].select(F.col(pcol).alias(col)), col, "left_anti"))
+        out[col] = F.broadcast(missing) if missing.count() <= MOST_SENT else missing
+    return out
+
+
+def mark_missing_parents(df: DataFrame, name: str, parents: dict[str, DataFrame]) -> DataFrame:
+    """Add ``_orphan``: true when any non-NULL reference has no row in its parent."""
+    out = df.withColumn("_orphan", F.lit(False))
+    for col, missing in missing_parents(df, name, parents).items():
+        out = (out.join(missing.withColumn("_missing", F.lit(True)), col, "left")
+               .withColumn("_orphan", F.col("_orphan") | F.col("_missing").isNotNull()).drop("_missing"))
     return out

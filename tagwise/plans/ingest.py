@@ -81,12 +81,19 @@ def load_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str) ->
                                        "written boolean")
 
 
-def judge_table(name: str, df: DataFrame, clean_parents: dict[str, DataFrame]) -> DataFrame:
-    """Distinct rows of one table with ``_reasons``: the quarantine rules each row breaks."""
+def mark_repeated_keys(name: str, df: DataFrame) -> DataFrame:
+    """Add ``_dup``: true when another row of the table has the same key and no part of it is NULL."""
     key = list(SPECS[name].key)
     key_present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key])
-    # Keys are counted before parents are joined, while rows still lie together by key.
-    counted = df.withColumn("_dup", key_present & (F.count(F.lit(1)).over(Window.partitionBy(*key)) > 1))
+    return df.withColumn("_dup", key_present & (F.count(F.lit(1)).over(Window.partitionBy(*key)) > 1))
+
+
+def judge_table(name: str, df: DataFrame, clean_parents: dict[str, DataFrame]) -> DataFrame:
+    """Distinct rows of one table with ``_reasons``: the quarantine rules each row breaks.
+
+    Repeated keys are marked here unless ``df`` has the marks, as when it was cached with them.
+    """
+    counted = df if "_dup" in df.columns else mark_repeated_keys(name, df)
     marked = C.mark_missing_parents(counted, name, clean_parents)
     reasons = F.filter(F.array(
         F.when(C.null_required(name), F.lit("null_required")),
@@ -102,7 +109,8 @@ def settle_rows(spark: SparkSession, distinct: dict[str, DataFrame], path_of, as
     Tables are judged level by level, parents first, the tables of a level
     side by side.  Each level's clean tables are written and read back before
     the next level joins them, so no parent is recomputed for each child and
-    lineage stays short.  ``count(name, judged)`` is called with the judged
+    lineage stays short.  Rows are cached where they lie by key, before their references are
+    looked up, so whole rows are moved once.  ``count(name, judged)`` is called with the judged
     rows of each table while they are cached.
     """
     clean: dict[str, DataFrame] = {}
@@ -110,7 +118,8 @@ def settle_rows(spark: SparkSession, distinct: dict[str, DataFrame], path_of, as
     def settle(name: str) -> None:
         df = distinct[name]
         columns = [c for c in df.columns if not c.startswith("_")]
-        judged = judge_table(name, df, clean).cache()
+        counted = mark_repeated_keys(name, df).cache()
+        judged = judge_table(name, counted, clean)
         judged.where(F.size("_reasons") == 0).select(*columns).write.parquet(path_of(name))
         key = key_text(*[F.col(k) for k in SPECS[name].key])
         (judged.where(F.size("_reasons") > 0)
@@ -118,7 +127,7 @@ def settle_rows(spark: SparkSession, distinct: dict[str, DataFrame], path_of, as
          .write.parquet(aside_path_of(name)))
         if count is not None:
             count(name, judged)
-        judged.unpersist()
+        counted.unpersist()
 
     for level in LOAD_LEVELS:
         present = [name for name in level if name in distinct]

@@ -96,3 +96,21 @@ def test_rows_are_dealt_out_by_key_once(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert plan.count("Exchange hashpartitioning(id#") == 1
+
+
+def test_whole_rows_are_not_moved_to_find_missing_parents(spark):
+    # Made-up rows: the second answer's question and the third answer's mentor are missing.
+    answer = spark.createDataFrame([("a1", "m1", "q1"), ("a2", "m1", "q2"), ("a3", "m2", "q1"), ("a4", None, "q1")],
+                                   "id string, mentor_id string, question_id string").selectExpr(
+        "*", "timestamp_ntz'2019-01-02' answered_date", "1 body", "1 score")
+    mentor, question = (spark.createDataFrame([(key,)], "id string") for key in ("m1", "q1"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        judged = ingest.judge_table("answer", answer.repartition("id").distinct(), {"mentor": mentor, "question": question})
+        plan = judged._jdf.queryExecution().executedPlan().toString()
+        found = {r.id: r._reasons for r in judged.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert found == {"a1": [], "a2": ["missing_parent"], "a3": ["missing_parent"], "a4": ["null_required"]}
+    assert plan.count("Exchange hashpartitioning(") == 1
