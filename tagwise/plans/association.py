@@ -173,10 +173,11 @@ def mine_tag_associations(spark: SparkSession, tables: dict, out_dir: str,
     """Whole association job; writes its exports under ``out_dir`` and returns the top rules.
 
     Exports: ``tag_score.csv``, ``partial_user_item_rating.csv`` and
-    ``top_rules.csv`` (CSV with header); ``baskets`` and ``rules`` (Parquet).
-    The rating stages are also registered as named views.
+    ``top_rules.csv`` (CSV with header); ``tag_score``, ``partial_user_item_rating``, ``baskets`` and ``rules`` (Parquet).
+    The rating stages are also registered as named views; the ranking and the partial ratings
+    are computed once and their views read the saved tables.
     """
-    tagplans.register_rating_views(spark, tables)
+    tagplans.register_rating_views(spark, tables, lambda df, name: materialize(df, f"{out_dir}/{name}"))
     write_csv(spark.table("tag_score"), f"{out_dir}/tag_score.csv")
     partial = spark.table("partial_user_item_rating")
     write_csv(partial, f"{out_dir}/partial_user_item_rating.csv")

@@ -49,7 +49,10 @@ def run_stage(spark: SparkSession, position: int, tables_dir: str, root: str, ou
     elif position == 3:
         association.mine_tag_associations(spark, tags.load_rating_inputs(spark, clean), out)
     else:
-        ratings, top = nb.load_model_ratings(spark, clean)
+        # The stage before has rated the same clean tables.
+        rated = stage_dir(spark, root, 3)
+        top = tags.materialized_top(spark.read.parquet(f"{rated}/tag_score"))
+        ratings = nb.model_ratings(spark.read.parquet(f"{rated}/partial_user_item_rating")).repartition("user").cache()
         users, tag_ids = nb.target_users(ratings), nb.target_tags(ratings, top)
         for axis, measure, model in REPORTS:
             targets = users if axis == "user" else tag_ids

@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -108,3 +110,18 @@ def test_offsets_read_the_ratings_once(spark):
     users, tags, _ = nb.baseline_biases(ratings, mu=5.0)
     assert (users.count(), tags.count()) == (7, 5)
     assert read.value == len(rows)
+
+
+@pytest.mark.parametrize("axis, targets, user", [("user", ["u1", "u2"], "e2"), ("item", [1, 2], "o")])
+def test_neighbour_models_leave_ratings_where_they_lie_by_user(spark, axis, targets, user):
+    # Made-up ratings.
+    rows = [(f"u{u}", t, float(1 + u * t % 10)) for u in range(12) for t in range(6) if (u + t) % 3]
+    ratings = spark.createDataFrame(rows, "user string, tag_id long, rating double").repartition("user").cache()
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = nb.knn_model(ratings, axis, "pearson", "means", targets)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+        ratings.unpersist()
+    assert not re.findall(rf"Exchange hashpartitioning\([^)]*\b{user}#.*", plan)
