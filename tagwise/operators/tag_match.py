route_questions: compute open questions and mentors' records once

Symptom: route_questions moved 516 MB between tasks for 65 MB of tables, and 38 MB for 6 MB.
Evidence: counting the tag sets and the mentors ran the joins behind them, and dealing them out ran the same joins again; answers were also moved by mentor only to leave out unknown mentors.
Fix: both sides are saved once, then counted and dealt out; unknown mentors are left out when each mentor is down to one row; repeated links are no longer removed in a step of their own.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1148 -> 783 s, shuffle 6.36 -> 3.72 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.50 GB, longest task 44 -> 29 s, peak JVM execution memory of a task 336 -> 369 MB; at 6 GB of input CPU 18829 -> 11028 s, shuffle 67.58 -> 51.28 GB, spill 0.00 -> 0.00 GB, read 5.53 -> 3.01 GB, longest task 141 -> 84 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1498 -> 755 s, shuffle 5.33 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.48 GB, longest task 75 -> 26 s, peak JVM execution memory of a task 806 -> 806 MB.

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagwise.operators.topk import top_n_per_group
+from tagwise.session import checkpoint
 
 #: People and sets in a block, on average.
 BLOCK_PEOPLE, BLOCK_SETS = 50_000, 10_000
@@ -63,7 +64,9 @@ def best_by_tags(sets: DataFrame, people: DataFrame, n: int) -> DataFrame:
     ``sets`` holds (``key``, ``place``, ``tags``), each tag once; ``people`` holds (``person``, ``place``, ``tags``, ``weights``,
     ``barred``), the last being keys that the person is kept out of, or NULL.  Only equal places
     meet.  Totals of 0 do not count, and ties go to the lower person.
+    Both sides are saved first, as they are counted before they are dealt out.
     """
+    sets, people = checkpoint(sets), checkpoint(people)
     across, down = max(1, math.ceil(sets.count() / BLOCK_SETS)), max(1, math.ceil(people.count() / BLOCK_PEOPLE))
 
     def dealt(side: DataFrame, by: str, own: str, blocks: int, other: str, others: int) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tagwise.functions.scalars import plain_name
 from tagwise.operators.tag_match import best_by_tags
 from tagwise.plans.site import unanswered_questions
-from tagwise.session import new_run_folder
+from tagwise.session import checkpoint, new_run_folder
 from tagwise.sources.tables import read_tables, table_path
 
 LISTED = 10
@@ -48,20 +48,22 @@ def route_questions(tables: dict[str, DataFrame], n: int = LISTED) -> DataFrame:
     """Up to ``n`` mentors per unanswered question with the most answers on its tags.
 
     An answer counts once for every tag that its question shares with the
-    unanswered one.  Ties go to the lower mentor id.
+    unanswered one.  Ties go to the lower mentor id.  Answers shrink to one row per mentor
+    before unknown mentors are left out.
     """
-    tagged = tables["tag_question"].select("question_id", "tag_id").where("tag_id is not null").distinct()
-    answers = (tables["answer"].select("id", "mentor_id", "question_id").where("id is not null")
-               .join(tables["mentor"].select(F.col("id").alias("mentor_id")), "mentor_id", "left_semi"))
+    tagged = tables["tag_question"].select("question_id", "tag_id").where("tag_id is not null")  # repeated links fall away below
+    answers = tables["answer"].select("id", "mentor_id", "question_id").where("id is not null and mentor_id is not null")
     given = (answers.join(tagged, "question_id").select("mentor_id", "tag_id", "id").distinct()
              .groupBy("mentor_id", "tag_id").agg(F.count(F.lit(1)).cast("double").alias("answers"))
-             .groupBy("mentor_id").agg(F.collect_list(F.struct("tag_id", "answers")).alias("of")))
+             .groupBy("mentor_id").agg(F.collect_list(F.struct("tag_id", "answers")).alias("of"))
+             .join(tables["mentor"].select(F.col("id").alias("mentor_id")), "mentor_id", "left_semi"))
     mentors = given.select(F.col("mentor_id").alias("person"), F.lit("").alias("place"), F.col("of.tag_id").alias("tags"),
                            F.col("of.answers").alias("weights"), F.lit(None).cast("array<string>").alias("barred"))
 
     waiting = unanswered_questions(tables["question"], tables["answer"]).select(F.col("id").alias("question_id"))
-    topics = (tagged.join(waiting, "question_id", "left_semi").groupBy("question_id")
-              .agg(F.sort_array(F.collect_set("tag_id")).alias("tags")).withColumn("key", F.concat_ws(",", F.col("tags").cast("array<string>"))))
+    topics = checkpoint(tagged.join(waiting, "question_id", "left_semi").groupBy("question_id")
+                        .agg(F.sort_array(F.collect_set("tag_id")).alias("tags"))
+                        .withColumn("key", F.concat_ws(",", F.col("tags").cast("array<string>"))))
     best = best_by_tags(topics.select("key", F.lit("").alias("place"), "tags").distinct(), mentors, n)
     return topics.join(best, "key").select("question_id", "rank", F.col("person").alias("mentor_id"), F.col("total").alias("record"))
 

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from site_helpers import assert_same_rows, duck, tables_dir
 from tagwise.operators import tag_match
@@ -53,3 +54,30 @@ def test_best_people_do_not_depend_on_blocks_and_no_rows_are_joined_by_tag(spark
     capsys.readouterr()
     got.explain()
     assert "Join" not in capsys.readouterr().out
+
+
+def test_people_and_sets_are_computed_once(spark):
+    # Made-up people and sets, counted as they are computed.
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(name):
+        made.add(1)
+        return name
+    people = spark.range(7).select(counted(F.concat(F.lit("p"), "id")).alias("person"), F.lit("").alias("place"), F.expr("array(1L) tags"),
+                                   F.expr("array(1D) weights"), F.expr("cast(null as array<string>) barred"))
+    sets = spark.range(3).select(counted(F.concat(F.lit("s"), "id")).alias("key"), F.lit("").alias("place"), F.expr("array(1L) tags"))
+    assert tag_match.best_by_tags(sets, people, 2).count() == 6
+    assert made.value == 10
+
+
+def test_odd_answers_and_links_have_no_part_in_routes(spark):
+    # Made-up rows: missing ids, an unknown mentor, a link without a question, repeated links, and an answer sent again
+    # for another question.
+    tables = {
+        "question": spark.createDataFrame([("open", None, None), (None, None, None)], "id string, mentee_id string, posted_date date"),
+        "answer": spark.createDataFrame([("1", "m", "a"), ("1", "m", "b"), (None, "m", "a"), ("2", None, "a"), ("3", "gone", "a"), ("4", "m", None)],
+                                        "id string, mentor_id string, question_id string"),
+        "tag_question": spark.createDataFrame([(1, "open"), (1, "open"), (1, "a"), (1, "a"), (1, "b"), (1, None), (None, "open")], "tag_id long, question_id string"),
+        "mentor": spark.createDataFrame([("m",), (None,)], "id string")}
+    assert [tuple(r) for r in matching.route_questions(tables).collect()] == [("open", 1, "m", 1)]
