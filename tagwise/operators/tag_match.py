route_questions: add up records only of mentors who can be listed

Symptom: Python time of route_questions grew from 0.1 s on 6 MB of tables to 4.7 s on 65 MB.
Evidence: for every set of tags, the records of all mentors in a block were added up, also of those with none on these tags, so the work grew with mentors times sets.
Fix: the ten best records on one tag show what a listed mentor reaches at least; only mentors with their share of that on some tag are added up. If that leaves many, all are added up as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1148 -> 783 s, shuffle 6.36 -> 3.72 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.50 GB, longest task 44 -> 29 s, peak JVM execution memory of a task 336 -> 369 MB; at 6 GB of input CPU 18829 -> 11028 s, shuffle 67.58 -> 51.28 GB, spill 0.00 -> 0.00 GB, read 5.53 -> 3.01 GB, longest task 141 -> 84 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1498 -> 755 s, shuffle 5.33 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.48 GB, longest task 75 -> 26 s, peak JVM execution memory of a task 806 -> 806 MB.

@@ -3,7 +3,7 @@
 A popular tag links a large part of all people with a large part of all sets, so rows
 joined by tag would grow with the square of the tables.  People and sets are dealt
 into blocks instead; every two blocks meet in one task, which adds up the weights set by
-set and passes on only the best people of each.
+set, of people who have a chance, and passes on only the best people of each.
 """
 
 from __future__ import annotations
@@ -20,6 +20,43 @@ from tagwise.session import checkpoint
 
 #: People and sets in a block, on average.
 BLOCK_PEOPLE, BLOCK_SETS = 50_000, 10_000
+#: People are looked up one by one if they are fewer than one in so many.
+FEW = 8
+
+
+class _Tag:
+    """The people of a block who have one tag, in order, with their weights."""
+
+    def __init__(self, people: np.ndarray, weights: np.ndarray):
+        self.people, self.weights, self.rising = people, weights, np.argsort(weights, kind="stable")
+
+    def weight_at(self, place: int) -> float:
+        """The weight at a place from the top, 1 being the largest; 0 if there are fewer people."""
+        return self.weights[self.rising[-place]] if place <= len(self.people) else 0.0
+
+    def reaching(self, least: float) -> np.ndarray:
+        """The people whose weight is ``least`` or more."""
+        return self.people[self.rising[np.searchsorted(self.weights, least, sorter=self.rising):]]
+
+    def weights_of(self, people: np.ndarray) -> np.ndarray:
+        at = np.minimum(np.searchsorted(self.people, people), len(self.people) - 1)
+        return np.where(self.people[at] == people, self.weights[at], 0.0)
+
+
+def _totals(tags: list[_Tag], n: int, people: int, barred: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """(people, total weights on ``tags``), in order of people, of all who can be among the best ``n``.
+
+    The weights on one tag show a total that ``n`` people reach at least.  Whoever reaches it too
+    has an equal share of it on some tag, so only those people need to be added up.
+    """
+    least = math.floor(max(tag.weight_at(n + len(barred)) for tag in tags))
+    likely = [tag.reaching(least / len(tags)) for tag in tags]
+    if sum(map(len, likely)) * FEW > people:
+        total = np.bincount(np.concatenate([tag.people for tag in tags]), np.concatenate([tag.weights for tag in tags]), people)
+        total[barred] = 0
+        return np.arange(people), total
+    found = np.setdiff1d(np.concatenate(likely), barred)
+    return found, sum(tag.weights_of(found) for tag in tags)
 
 
 def _best_of_block(n: int):
@@ -34,7 +71,7 @@ def _best_of_block(n: int):
             owners = np.repeat(np.arange(len(people)), people["tags"].map(len))
             order = np.argsort(tags, kind="stable")
             known, starts = np.unique(tags[order], return_index=True)
-            linked = {tag: part for tag, part in zip(known.tolist(), np.split(order, starts[1:]))}
+            linked = {tag: _Tag(owners[part], weights[part]) for tag, part in zip(known.tolist(), np.split(order, starts[1:]))}
             barred: dict[str, list[int]] = {}
             for at, keys in enumerate(people["barred"]):
                 for key in keys if keys is not None else ():
@@ -43,15 +80,14 @@ def _best_of_block(n: int):
                 parts = [linked[tag] for tag in wanted.tolist() if tag in linked]
                 if not parts:
                     continue
-                links = np.concatenate(parts)
-                total = np.bincount(owners[links], weights[links], len(names)).astype(np.int64)
-                total[barred.get(key, [])] = 0
+                likely, total = _totals(parts, n, len(names), barred.get(key, []))
+                total = total.astype(np.int64)
                 found = np.flatnonzero(total)
                 if len(found) > n:  # the n-th best total, and all people who reach it
                     found = found[total[found] >= np.partition(total[found], len(found) - n)[len(found) - n]]
                 best = found[np.argsort(-total[found], kind="stable")[:n]]
                 keys_out += [key] * len(best)
-                people_out += names[best].tolist()
+                people_out += names[likely[best]].tolist()
                 totals_out += total[best].tolist()
         return pa.table([pa.array(keys_out, pa.string()), pa.array(people_out, pa.string()), pa.array(totals_out, pa.int64())],
                         names=["key", "person", "total"])
@@ -62,7 +98,7 @@ def best_by_tags(sets: DataFrame, people: DataFrame, n: int) -> DataFrame:
     """(key, rank, person, total): up to ``n`` people per set with the largest total weight on its tags.
 
     ``sets`` holds (``key``, ``place``, ``tags``), each tag once; ``people`` holds (``person``, ``place``, ``tags``, ``weights``,
-    ``barred``), the last being keys that the person is kept out of, or NULL.  Only equal places
+    ``barred``), each tag once with a weight that is not negative, and keys that the person is kept out of, or NULL.  Only equal places
     meet.  Totals of 0 do not count, and ties go to the lower person.
     Both sides are saved first, as they are counted before they are dealt out.
     """

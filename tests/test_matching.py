@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -81,3 +82,32 @@ def test_odd_answers_and_links_have_no_part_in_routes(spark):
         "tag_question": spark.createDataFrame([(1, "open"), (1, "open"), (1, "a"), (1, "a"), (1, "b"), (1, None), (None, "open")], "tag_id long, question_id string"),
         "mentor": spark.createDataFrame([("m",), (None,)], "id string")}
     assert [tuple(r) for r in matching.route_questions(tables).collect()] == [("open", 1, "m", 1)]
+
+
+def test_only_people_who_can_be_among_the_best_are_added_up():
+    # Made-up weights: person p has weight p % 1000 on tag 1 and 999 - p % 1000 on tag 2, which half of them lack.
+    everyone = np.arange(20_000)
+    some = everyone[::2]
+    tags = [tag_match._Tag(everyone, everyone % 1000.0), tag_match._Tag(some, 999.0 - some % 1000)]
+    whole = np.bincount(np.concatenate([everyone, some]), np.concatenate([tag.weights for tag in tags]))
+    few, totals = tag_match._totals(tags[:1], 5, len(everyone), [999, 1999])
+    assert few.tolist() == list(range(2999, 20_000, 1000)) and (totals == 999).all()
+    likely, totals = tag_match._totals(tags, 5, len(everyone), [])
+    assert (totals == whole[likely]).all() and set(np.flatnonzero(whole == whole.max())) <= set(likely)
+
+
+def test_best_people_equal_plain_sums(spark):
+    # Made-up people, a few of whom have large weights, and sets of one to four tags.
+    dice = np.random.default_rng(7)
+    people = [(f"p{i}", "", tags, np.floor(dice.pareto(1, len(tags)) + 1).tolist(), ["s3", "s4"] if i % 50 == 0 else None)
+              for i in range(3000) if (tags := np.flatnonzero(dice.random(12) < 0.3).tolist())]
+    sets = [(f"s{i}", "", dice.choice(13, 1 + i % 4, replace=False).tolist()) for i in range(20)]
+    want = []
+    for key, _, wanted in sets:
+        totals = [(-sum(w for t, w in zip(tags, weights) if t in wanted), person) for person, _, tags, weights, barred in people
+                  if not (barred and key in barred)]
+        want += [(key, rank, person, int(-total)) for rank, (total, person) in enumerate(sorted(totals)[:5], 1) if total]
+    got = tag_match.best_by_tags(
+        spark.createDataFrame(sets, "key string, place string, tags array<long>"),
+        spark.createDataFrame(people, "person string, place string, tags array<long>, weights array<double>, barred array<string>"), 5)
+    assert sorted(map(tuple, got.collect())) == sorted(want)
