@@ -82,10 +82,14 @@ def load_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str) ->
 
 
 def mark_repeated_keys(name: str, df: DataFrame) -> DataFrame:
-    """Add ``_dup``: true when another row of the table has the same key and no part of it is NULL."""
+    """Add ``_dup``: true when another row of the table has the same key and no part of it is NULL.
+
+    Malformed lines, if ``df`` has them, have no key and lie apart by their text.
+    """
     key = list(SPECS[name].key)
     key_present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key])
-    return df.withColumn("_dup", key_present & (F.count(F.lit(1)).over(Window.partitionBy(*key)) > 1))
+    same_key = Window.partitionBy(*key, *[c for c in df.columns if c == "_malformed"])
+    return df.withColumn("_dup", key_present & (F.count(F.lit(1)).over(same_key) > 1))
 
 
 def judge_table(name: str, df: DataFrame, clean_parents: dict[str, DataFrame]) -> DataFrame:
@@ -110,8 +114,8 @@ def settle_rows(spark: SparkSession, distinct: dict[str, DataFrame], path_of, as
     side by side.  Each level's clean tables are written and read back before
     the next level joins them, so no parent is recomputed for each child and
     lineage stays short.  Rows are cached where they lie by key, before their references are
-    looked up, so whole rows are moved once.  ``count(name, judged)`` is called with the judged
-    rows of each table while they are cached.
+    looked up, so whole rows are moved once.  Lines with a text in ``_malformed`` are not judged.
+    ``count(name, judged, cached)`` is called with the judged rows and all rows of each table while they are cached.
     """
     clean: dict[str, DataFrame] = {}
 
@@ -119,14 +123,14 @@ def settle_rows(spark: SparkSession, distinct: dict[str, DataFrame], path_of, as
         df = distinct[name]
         columns = [c for c in df.columns if not c.startswith("_")]
         counted = mark_repeated_keys(name, df).cache()
-        judged = judge_table(name, counted, clean)
+        judged = judge_table(name, counted.where("_malformed is null") if "_malformed" in df.columns else counted, clean)
         judged.where(F.size("_reasons") == 0).select(*columns).write.parquet(path_of(name))
         key = key_text(*[F.col(k) for k in SPECS[name].key])
         (judged.where(F.size("_reasons") > 0)
          .select(F.lit(name).alias("table_name"), key.alias("row_key"), F.explode("_reasons").alias("reason")).distinct()
          .write.parquet(aside_path_of(name)))
         if count is not None:
-            count(name, judged)
+            count(name, judged, counted)
         counted.unpersist()
 
     for level in LOAD_LEVELS:
@@ -158,21 +162,20 @@ def load_csv_exports(spark: SparkSession, csv_dir: str, namespace: str, root: st
     snapshot = new_snapshot(root)
     catalog.use_namespace(spark, namespace)
     catalog.declare_site_tables(spark, namespace, root)
-    distinct, malformed = {}, {}
+    distinct = {}
     for name in SITE_TABLES:
         rows = scan_csv_texts(spark, f"{csv_dir.rstrip('/')}/{name}.csv", site_schema(name), multi_line)
-        good, bad = rows.where("_malformed is null").drop("_malformed").repartition(*SPECS[name].key), rows.where("_malformed is not null")
-        distinct[name], bad = (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies")) for df in (good, bad))
-        malformed[name] = bad.select(
-            F.lit(name).alias("table_name"), F.col("_malformed").alias("row_key"), F.lit("malformed").alias("reason"), "_copies")
+        distinct[name] = rows.repartition(*SPECS[name].key, "_malformed").groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
     counts = []
 
-    def count(name: str, judged: DataFrame) -> None:
+    def count(name: str, judged: DataFrame, cached: DataFrame) -> None:
         valid = F.size("_reasons") == 0
         texts = [F.coalesce(F.char_length(f.name), F.lit(0)) for f in site_schema(name) if f.dataType == T.StringType()]
         good = judged.agg(F.sum("_copies"), F.count(F.lit(1)), F.count_if(valid),
                           F.sum(F.when(valid, reduce(lambda a, b: a + b, texts, F.lit(0)).cast("long")))).first()
-        malformed[name].write.parquet(snapshot.path("set_aside") + f"/kind=malformed/table={name}")
+        malformed = cached.where("_malformed is not null").select(
+            F.lit(name).alias("table_name"), F.col("_malformed").alias("row_key"), F.lit("malformed").alias("reason"), "_copies")
+        malformed.write.parquet(snapshot.path("set_aside") + f"/kind=malformed/table={name}")
         bad = spark.read.parquet(snapshot.path("set_aside") + f"/kind=malformed/table={name}").agg(
             F.sum("_copies"), F.count(F.lit(1))).first()
         read, kept = (good[0] or 0) + (bad[0] or 0), good[1] + bad[1]

@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from site_helpers import assert_same_rows, duck, tables_dir
 from tagwise.plans import ingest, ingest_sql
@@ -53,6 +54,26 @@ def test_malformed_lines_are_set_aside(spark, multi_line):
     assert sorted(r.reason for r in aside.collect()) == ["malformed"] * 3 + ["null_required"]
 
 
+def test_exports_are_read_once(spark, monkeypatch):
+    # Made-up lines, two of them malformed, counted as they are read.
+    read, scan = spark.sparkContext.accumulator(0), ingest.scan_csv_texts
+
+    @F.udf("string")
+    def counted(text):
+        read.add(1)
+        return text
+
+    def counted_scan(*args):
+        rows = scan(*args)
+        return rows.withColumn("_malformed", counted("_malformed"))
+    monkeypatch.setattr(ingest, "scan_csv_texts", counted_scan)
+    lines = ["m1,,,,2019-01-02 03:04:05", "m2,,,,yesterday", "m2,,,,yesterday", ",,,,2019-01-02 03:04:05"]
+    found = ingest.load_csv_exports(spark, exports(spark, lines, []), "read_once", new_run_folder(spark, "site")).where("table_name = 'mentor'")
+    assert [tuple(r) for r in found.collect()] == [("mentor", 4, 1, 2, 1, 2)]
+    assert read.value == 4
+    spark.catalog.setCurrentDatabase("default")
+
+
 def test_a_load_that_stops_leaves_the_tables_before_it(spark, monkeypatch):
     root, mentor = new_run_folder(spark, "site"), ["m1,,,,2019-01-02 03:04:05"]
     ingest.load_csv_exports(spark, exports(spark, mentor, []), "stopped", root)
